@@ -101,3 +101,21 @@ def versions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, values: lis
                        F.col("_f._ts").alias("valid_from"), "polls")
     nxt = runs.select(*keys, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return runs.join(nxt, keys + ["version"], "left")
+
+
+def max_before(df: DataFrame, order: list[str], value: str, bucket: Column, out: str = "max_before") -> DataFrame:
+    """Add ``out``: the greatest ``value`` over all rows strictly before each row in ``order``.
+
+    A global running maximum would need one task for all rows. Here each
+    bucket (a coarse slice of the order, e.g. the minute of arrival) takes its
+    running maximum in parallel, and the maxima of earlier buckets come from a
+    prefix over the per-bucket table, which has one row per bucket.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    per = rows.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("_bucket", F.max("_bmax").over(earlier).alias("_prior"))
+    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_inside", F.max(value).over(inside)).join(F.broadcast(per), "_bucket", "inner")
+    best = F.greatest(F.col("_prior"), F.col("_inside"))
+    return rows.withColumn(out, best).drop("_bucket", "_prior", "_inside")

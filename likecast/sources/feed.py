@@ -11,15 +11,14 @@ The JSON text is parsed once per line into a VARIANT. Checks and extraction are
 then cheap variant lookups, all inside Catalyst, so the scan, parse and checks
 fuse into one pipelined stage with no shuffle.
 
-Duplicate keys follow "last one wins". Spark reads that choice from
-``spark.sql.variant.allowDuplicateKeys`` when a DataFrame is built, so
-:func:`parse_lines` turns it on while it builds its plan and restores it after.
+Duplicate keys follow "last one wins". Spark reads that choice from the
+session setting ``spark.sql.variant.allowDuplicateKeys`` whenever a plan is
+analysed, including when a branch of a self-join is re-analysed later, so
+:func:`parse_lines` turns it on for the session and leaves it on.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,15 +68,9 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-@contextmanager
-def _last_duplicate_key_wins(spark: SparkSession):
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def last_duplicate_key_wins(spark: SparkSession) -> None:
+    """Let the JSON parser keep the last of repeated keys instead of rejecting the document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _original_valid(p: Column) -> Column:
@@ -114,61 +107,60 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     space around it; a retweet or quote is accepted only when its original is
     complete and correctly typed.
     """
-    spark = lines.sparkSession
-    with _last_duplicate_key_wins(spark):
-        # Brackets make the parser reject trailing garbage and expose a second value
-        # (two envelopes joined by a comma) as element 1. The explode of a one-element
-        # array stops the optimizer from copying the parse into every later check.
-        parsed = lines.select(
-            "*",
-            F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]"))))).alias("_doc"),
-        )
-        env = F.when(
-            F.try_variant_get("_doc", "$[1]", "variant").isNull(),
-            F.try_variant_get("_doc", "$[0]", _ENVELOPE),
-        )
-        step = parsed.select("*", env.alias("_env")).drop("_doc")
-        rt = F.col("_env.retweeted_status")
-        qt = F.col("_env.quoted_status")
-        kind = (F.when(F.col("_env").isNull(), F.lit("invalid"))
-                .when(rt.isNotNull(), F.lit("retweet"))
-                .when(qt.isNotNull(), F.lit("quote"))
-                .otherwise(F.lit("plain")))
-        step = step.select(
-            "*",
-            kind.alias("kind"),
-            F.try_variant_get(F.coalesce(rt, qt), "$", _ORIGINAL).alias("_orig"),
-        )
-        p = F.col("_orig")
-        accepted = F.col("kind").isin("retweet", "quote") & _original_valid(p)
-        step = step.select("*", accepted.alias("accepted"))
-        user = p["user"]
-        author = F.struct(
-            json_string(user["screen_name"]).alias("screen_name"),
-            *[json_int(user[c]).alias(c) for c in AUTHOR_COUNTERS],
-            json_boolean(user["verified"]).alias("verified"),
-        )
-        hashtags = F.transform(
-            F.try_variant_get(p["entities"]["hashtags"], "$", "array<variant>"),
-            lambda t: F.try_variant_get(t, "$.text", "string"),
-        )
-        a = F.col("accepted")
-        env_user = F.col("_env.user")
-        created = json_string(F.col("_env.created_at"))
-        out = step.select(
-            *[c for c in lines.columns],
-            "kind",
-            "accepted",
-            F.when(a, json_string(p["id_str"])).alias("id"),
-            F.when(a, json_string(p["text"])).alias("text"),
-            F.when(a, author).alias("author"),
-            F.when(a, hashtags).alias("hashtags"),
-            F.when(a, json_int(p["favorite_count"])).alias("likes"),
-            created.alias("created_at"),
-            parse_created_at(created).alias("event_at"),
-            json_string(F.try_variant_get(env_user, "$.screen_name", "variant")).alias("sharer"),
-            json_int(F.try_variant_get(env_user, "$.followers_count", "variant")).alias("sharer_followers"),
-        )
+    last_duplicate_key_wins(lines.sparkSession)
+    # Brackets make the parser reject trailing garbage and expose a second value
+    # (two envelopes joined by a comma) as element 1. The explode of a one-element
+    # array stops the optimizer from copying the parse into every later check.
+    parsed = lines.select(
+        "*",
+        F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]"))))).alias("_doc"),
+    )
+    env = F.when(
+        F.try_variant_get("_doc", "$[1]", "variant").isNull(),
+        F.try_variant_get("_doc", "$[0]", _ENVELOPE),
+    )
+    step = parsed.select("*", env.alias("_env")).drop("_doc")
+    rt = F.col("_env.retweeted_status")
+    qt = F.col("_env.quoted_status")
+    kind = (F.when(F.col("_env").isNull(), F.lit("invalid"))
+            .when(rt.isNotNull(), F.lit("retweet"))
+            .when(qt.isNotNull(), F.lit("quote"))
+            .otherwise(F.lit("plain")))
+    step = step.select(
+        "*",
+        kind.alias("kind"),
+        F.try_variant_get(F.coalesce(rt, qt), "$", _ORIGINAL).alias("_orig"),
+    )
+    p = F.col("_orig")
+    accepted = F.col("kind").isin("retweet", "quote") & _original_valid(p)
+    step = step.select("*", accepted.alias("accepted"))
+    user = p["user"]
+    author = F.struct(
+        json_string(user["screen_name"]).alias("screen_name"),
+        *[json_int(user[c]).alias(c) for c in AUTHOR_COUNTERS],
+        json_boolean(user["verified"]).alias("verified"),
+    )
+    hashtags = F.transform(
+        F.try_variant_get(p["entities"]["hashtags"], "$", "array<variant>"),
+        lambda t: F.try_variant_get(t, "$.text", "string"),
+    )
+    a = F.col("accepted")
+    env_user = F.col("_env.user")
+    created = json_string(F.col("_env.created_at"))
+    out = step.select(
+        *[c for c in lines.columns],
+        "kind",
+        "accepted",
+        F.when(a, json_string(p["id_str"])).alias("id"),
+        F.when(a, json_string(p["text"])).alias("text"),
+        F.when(a, author).alias("author"),
+        F.when(a, hashtags).alias("hashtags"),
+        F.when(a, json_int(p["favorite_count"])).alias("likes"),
+        created.alias("created_at"),
+        parse_created_at(created).alias("event_at"),
+        json_string(F.try_variant_get(env_user, "$.screen_name", "variant")).alias("sharer"),
+        json_int(F.try_variant_get(env_user, "$.followers_count", "variant")).alias("sharer_followers"),
+    )
     return out
 
 
