@@ -37,7 +37,8 @@ def is_json_boolean(v: Column) -> Column:
 
 
 def is_json_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+    """Whether the value is a JSON array; a cast, so the element types are never inspected."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def json_string(v: Column) -> Column:

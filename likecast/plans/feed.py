@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from likecast.operators import events as ev
 from likecast.operators import feedstats
 from likecast.operators.dedupe import unique_posts as dedupe_posts
-from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines
+from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines, spread_lines
 from likecast.sources.tables import read_table
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "feed_lines")
+    return spread_lines(read_table(spark, base, "feed_lines"))
 
 
 def parsed_feed(spark: SparkSession, base: str) -> DataFrame:

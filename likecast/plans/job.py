@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from likecast.operators.features import FEATURES
 from likecast.operators.scaling import label_stats
+from likecast.plans.feed import feed_lines
 from likecast.plans.model import Setting, WEIGHTS_SCHEMA, fit_runs, run_posts, run_scaled, weights_rows
 from likecast.session import new_run_dir
 from likecast.sources.feed import parse_lines
@@ -61,7 +62,7 @@ def train_and_report(posts: DataFrame, out_dir: str, setting: Setting = REFERENC
 def like_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Raw feed → quarantine and accepted posts → unique posts → model → report."""
     out = new_run_dir(spark, "like_model_job")
-    parsed = parse_lines(read_table(spark, base, "feed_lines"))
+    parsed = parse_lines(feed_lines(spark, base))
     lines_cols = ["line_id", "batch_id", "received_at", "value"]
     parsed.where(~F.col("accepted")).select(*lines_cols).write.parquet(f"{out}/quarantine")
     accepted = _write(parsed.where("accepted").select("line_id", "received_at", "id", "text", "author", "hashtags",

@@ -177,8 +177,15 @@ def model_predictions(scaled: DataFrame, models: dict[int, dict[str, float]]) ->
 # ---------------------------------------------------------------- jobs over the default split
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
+    """Unique posts, checkpointed to the shared folder.
+
+    Every model job reads them in several branches (tag counts, features,
+    statistics); the checkpoint runs the parse and dedupe once and cuts the
+    lineage, so a lost executor recomputes from the checkpoint, not the feed.
+    """
     from likecast.plans.feed import unique_posts
-    return unique_posts(spark, base)
+    shared_dir(spark)
+    return unique_posts(spark, base).checkpoint(eager=True)
 
 
 def post_features_table(spark: SparkSession, base: str) -> DataFrame:

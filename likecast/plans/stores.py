@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from likecast.functions.time import utc_date
 from likecast.operators.merge import KeptTable
+from likecast.plans.feed import feed_lines
 from likecast.session import new_run_dir
 from likecast.sources.feed import AUTHOR_TYPE, POST_COLUMNS, parse_lines
 from likecast.sources.tables import read_table
@@ -43,7 +44,7 @@ def read_archive(spark: SparkSession, table: str) -> DataFrame:
 
 def feed_archive_by_day(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "feed_archive")
-    archive_batches(read_table(spark, base, "feed_lines"), f"{out}/posts", f"{out}/quarantine")
+    archive_batches(feed_lines(spark, base), f"{out}/posts", f"{out}/quarantine")
     return read_archive(spark, f"{out}/posts")
 
 

@@ -63,6 +63,20 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core when the scan yields fewer splits than cores.
+
+    Parsing is the costliest step of every feed job and runs where the lines
+    are. A large feed already has many more splits than cores and is left
+    alone (no shuffle); a small file with a few row groups is dealt out
+    round-robin so the parse is not limited to a few tasks.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a newline-delimited text feed; each line becomes one ``value`` row."""
     return spark.read.text(path)
