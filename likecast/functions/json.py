@@ -46,6 +46,11 @@ def json_string(v: Column) -> Column:
     return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
 
 
+def clamp_int(d: Column) -> Column:
+    """A double truncated toward zero and clamped to the INT range."""
+    return F.greatest(F.least(d, F.lit(float(INT_MAX))), F.lit(float(INT_MIN))).cast("int")
+
+
 def json_int(v: Column) -> Column:
     """A JSON number as INT: truncated toward zero and clamped to the INT range.
 

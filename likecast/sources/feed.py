@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from likecast.functions.json import (
-    is_json_array, is_json_boolean, is_json_number, is_json_string, json_boolean, json_int, json_string,
+    clamp_int, is_json_array, is_json_boolean, is_json_number, is_json_string, json_int, json_string,
 )
 from likecast.functions.time import parse_created_at
 
@@ -147,12 +147,17 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
     p = F.col("_orig")
     accepted = F.col("kind").isin("retweet", "quote") & _original_valid(p)
-    step = step.select("*", accepted.alias("accepted"))
+    # Computed inside a one-element explode: a later filter on ``accepted`` cannot be
+    # pushed below it, so the checks run once per line instead of once in the filter
+    # and again in the projection.
+    step = step.select("*", F.explode(F.array(accepted)).alias("accepted"))
+    # Accepted originals have every path with its checked type, so their fields
+    # are read without repeating the type checks.
     user = p["user"]
     author = F.struct(
-        json_string(user["screen_name"]).alias("screen_name"),
-        *[json_int(user[c]).alias(c) for c in AUTHOR_COUNTERS],
-        json_boolean(user["verified"]).alias("verified"),
+        F.try_variant_get(user["screen_name"], "$", "string").alias("screen_name"),
+        *[clamp_int(F.try_variant_get(user[c], "$", "double")).alias(c) for c in AUTHOR_COUNTERS],
+        F.try_variant_get(user["verified"], "$", "boolean").alias("verified"),
     )
     hashtags = F.transform(
         F.try_variant_get(p["entities"]["hashtags"], "$", "array<variant>"),
@@ -165,11 +170,11 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         *[c for c in lines.columns],
         "kind",
         "accepted",
-        F.when(a, json_string(p["id_str"])).alias("id"),
-        F.when(a, json_string(p["text"])).alias("text"),
+        F.when(a, F.try_variant_get(p["id_str"], "$", "string")).alias("id"),
+        F.when(a, F.try_variant_get(p["text"], "$", "string")).alias("text"),
         F.when(a, author).alias("author"),
         F.when(a, hashtags).alias("hashtags"),
-        F.when(a, json_int(p["favorite_count"])).alias("likes"),
+        F.when(a, clamp_int(F.try_variant_get(p["favorite_count"], "$", "double"))).alias("likes"),
         created.alias("created_at"),
         parse_created_at(created).alias("event_at"),
         json_string(F.try_variant_get(env_user, "$.screen_name", "variant")).alias("sharer"),
