@@ -12,6 +12,7 @@ from likecast.operators import events as ev
 from likecast.operators import feedstats
 from likecast.operators.dedupe import unique_posts as dedupe_posts
 from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines, spread_lines
+from likecast.session import checkpointed
 from likecast.sources.tables import read_table
 
 
@@ -71,7 +72,7 @@ def author_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
-    return ev.daily_distinct(events(spark, base))
+    return ev.daily_distinct(checkpointed(events(spark, base)))
 
 
 def tag_daily_sightings(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +84,7 @@ def tag_trending_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sharer_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return ev.sharer_sessions(events(spark, base))
+    return ev.sharer_sessions(checkpointed(events(spark, base)))
 
 
 def original_reach(spark: SparkSession, base: str) -> DataFrame:

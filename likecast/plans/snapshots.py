@@ -9,7 +9,7 @@ from likecast.functions.time import utc_date
 from likecast.operators.dedupe import unique_posts as dedupe_posts
 from likecast.operators.merge import KeptTable
 from likecast.operators.segments import versions
-from likecast.session import new_run_dir
+from likecast.session import checkpointed, new_run_dir
 from likecast.sources import snapshots as sn
 from likecast.sources.tables import read_table
 
@@ -49,14 +49,15 @@ def snapshot_unique_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_likes_versions(spark: SparkSession, base: str) -> DataFrame:
-    v = versions(clean_snapshots(spark, base), ["post_id"], "captured_at", "snapshot_id", ["likes"])
+    v = versions(checkpointed(clean_snapshots(spark, base)), ["post_id"], "captured_at", "snapshot_id", ["likes"])
     return v.select("post_id", "version", "likes", "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "polls")
 
 
 def author_profile_versions(spark: SparkSession, base: str) -> DataFrame:
-    rows = clean_snapshots(spark, base).select(F.col("author.screen_name").alias("screen_name"), "captured_at",
-                                               "snapshot_id", *[F.col(f"author.{c}").alias(c) for c in PROFILE])
+    rows = checkpointed(clean_snapshots(spark, base).select(
+        F.col("author.screen_name").alias("screen_name"), "captured_at", "snapshot_id",
+        *[F.col(f"author.{c}").alias(c) for c in PROFILE]))
     v = versions(rows, ["screen_name"], "captured_at", "snapshot_id", PROFILE)
     return v.select("screen_name", "version", *PROFILE, "valid_from", "valid_to")
 

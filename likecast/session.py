@@ -42,3 +42,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows")
     return rows
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    For inputs that feed several branches of one plan: the work behind them
+    runs once, and a lost executor recomputes from the checkpoint files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
