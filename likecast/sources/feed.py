@@ -87,40 +87,37 @@ def last_duplicate_key_wins(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _original_valid(p: Column) -> Column:
+def _original_checks(p: Column) -> list[tuple[str, Column]]:
+    """The checks an embedded original must pass, in order, each named for what it checks."""
     tags = p["entities"]["hashtags"]
     user = p["user"]
     tag_ok = F.forall(
         F.try_variant_get(tags, "$", "array<variant>"),
         lambda t: is_json_string(F.try_variant_get(t, "$.text", "variant")),
     )
-    return (
-        p.isNotNull()
-        & is_json_string(p["id_str"])
-        & is_json_string(p["text"])
-        & is_json_number(p["favorite_count"])
-        & is_json_array(tags)
-        & F.coalesce(tag_ok, F.lit(False))
-        & is_json_string(user["screen_name"])
-        & is_json_number(user["followers_count"])
-        & is_json_number(user["friends_count"])
-        & is_json_number(user["listed_count"])
-        & is_json_number(user["favourites_count"])
-        & is_json_number(user["statuses_count"])
-        & is_json_boolean(user["verified"])
-    )
+    checks = [
+        ("original", p.isNotNull()),
+        ("id_str", is_json_string(p["id_str"])),
+        ("text", is_json_string(p["text"])),
+        ("favorite_count", is_json_number(p["favorite_count"])),
+        ("hashtags", is_json_array(tags)),
+        ("hashtag_text", F.coalesce(tag_ok, F.lit(False))),
+        ("screen_name", is_json_string(user["screen_name"])),
+    ]
+    checks += [(c, is_json_number(user[c])) for c in AUTHOR_COUNTERS]
+    checks.append(("verified", is_json_boolean(user["verified"])))
+    return checks
 
 
-def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decode every feed line, keeping all input columns.
+def _original_valid(p: Column) -> Column:
+    ok = F.lit(True)
+    for _, check in _original_checks(p):
+        ok = ok & check
+    return ok
 
-    Adds ``kind`` ('retweet', 'quote', 'plain' or 'invalid'), ``accepted``, the
-    post columns of the embedded original (null unless accepted), and the
-    envelope's ``created_at`` text, ``event_at``, ``sharer`` and ``sharer_followers``.
-    A line is 'invalid' unless it is exactly one JSON object with only JSON white
-    space around it; a retweet or quote is accepted only when its original is
-    complete and correctly typed.
-    """
+
+def _decode(lines: DataFrame, value_col: str) -> DataFrame:
+    """Parse each line once and add ``_env``, ``kind`` and the typed original ``_orig``."""
     last_duplicate_key_wins(lines.sparkSession)
     # Brackets make the parser reject trailing garbage and expose a second value
     # (two envelopes joined by a comma) as element 1. The explode of a one-element
@@ -145,6 +142,20 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         kind.alias("kind"),
         F.try_variant_get(F.coalesce(rt, qt), "$", _ORIGINAL).alias("_orig"),
     )
+    return step
+
+
+def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Decode every feed line, keeping all input columns.
+
+    Adds ``kind`` ('retweet', 'quote', 'plain' or 'invalid'), ``accepted``, the
+    post columns of the embedded original (null unless accepted), and the
+    envelope's ``created_at`` text, ``event_at``, ``sharer`` and ``sharer_followers``.
+    A line is 'invalid' unless it is exactly one JSON object with only JSON white
+    space around it; a retweet or quote is accepted only when its original is
+    complete and correctly typed.
+    """
+    step = _decode(lines, value_col)
     p = F.col("_orig")
     accepted = F.col("kind").isin("retweet", "quote") & _original_valid(p)
     # Computed inside a one-element explode: a later filter on ``accepted`` cannot be
