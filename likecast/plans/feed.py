@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from likecast.operators import events as ev
 from likecast.operators import feedstats
 from likecast.operators.dedupe import unique_posts as dedupe_posts
-from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines, spread_lines
+from likecast.sources.feed import (
+    ingest_posts,
+    parse_lines,
+    quarantine_lines,
+    reject_reason_counts,
+    reject_reasons,
+    spread_lines,
+)
 from likecast.session import checkpointed
 from likecast.sources.tables import read_table
 
@@ -34,6 +41,16 @@ def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     return quarantine_lines(feed_lines(spark, base))
 
 
+def rejected_line_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Each rejected feed row with the first ingest check it fails."""
+    return reject_reasons(feed_lines(spark, base))
+
+
+def rejected_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows and distinct lines ingest rejects for each reason."""
+    return reject_reason_counts(reject_reasons(feed_lines(spark, base)))
+
+
 def unique_posts(spark: SparkSession, base: str) -> DataFrame:
     """One post per id with the most likes."""
     return dedupe_posts(accepted_posts(spark, base))

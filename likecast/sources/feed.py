@@ -209,6 +209,39 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(~F.col("accepted")).select(*lines.columns)
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Every rejected input row with its ``kind`` and the first ingest check it fails.
+
+    ``reason`` is 'not_one_json_object' for an invalid line, 'no_original' for a
+    plain post, else the name of the first failed check of the embedded original
+    ('id_str', 'text', 'favorite_count', 'hashtags', 'hashtag_text',
+    'screen_name', an author counter, or 'verified'). The checks are the ones
+    ingest applies, in the same order, so the reasons cover exactly the rows
+    ``quarantine_lines`` returns.
+    """
+    step = _decode(lines, "value")
+    p = F.col("_orig")
+    first_failed = F.coalesce(*[
+        F.when(~F.coalesce(check, F.lit(False)), F.lit(name))
+        for name, check in _original_checks(p)
+    ])
+    reason = (F.when(F.col("kind") == "invalid", F.lit("not_one_json_object"))
+              .when(F.col("kind") == "plain", F.lit("no_original"))
+              .otherwise(first_failed))
+    # The one-element explode keeps the checks from being evaluated twice, once in
+    # the filter and again in the projection.
+    step = step.select(*lines.columns, "kind", F.explode(F.array(reason)).alias("reason"))
+    return step.where(F.col("reason").isNotNull())
+
+
+def reject_reason_counts(reasons: DataFrame) -> DataFrame:
+    """Rejected rows and distinct rejected lines per (kind, reason)."""
+    return reasons.groupBy("kind", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("line_id").alias("lines"),
+    )
+
+
 def accepted_share_lines(parsed: DataFrame) -> DataFrame:
     """Accepted lines of a parsed feed, one row per ``line_id``.
 

@@ -53,3 +53,29 @@ def ingest(value):
         return None
     author = (user["screen_name"], *[_to_int(user[c]) for c in COUNTERS], user["verified"])
     return (p["id_str"], p["text"], author, [t["text"] for t in tags], _to_int(p["favorite_count"]))
+
+
+def reject_reason(value):
+    """The first ingest rule a line breaks, or None when the line is accepted."""
+    kind, p = kind_of(value)
+    if kind == "invalid":
+        return "not_one_json_object"
+    if kind == "plain":
+        return "no_original"
+    if not isinstance(p, dict):
+        return "original"
+    ents = p.get("entities") if isinstance(p.get("entities"), dict) else {}
+    user = p.get("user") if isinstance(p.get("user"), dict) else {}
+    tags = ents.get("hashtags")
+    checks = [
+        ("id_str", isinstance(p.get("id_str"), str)),
+        ("text", isinstance(p.get("text"), str)),
+        ("favorite_count", _is_num(p.get("favorite_count"))),
+        ("hashtags", isinstance(tags, list)),
+        ("hashtag_text", isinstance(tags, list)
+         and all(isinstance(t, dict) and isinstance(t.get("text"), str) for t in tags)),
+        ("screen_name", isinstance(user.get("screen_name"), str)),
+        *[(c, _is_num(user.get(c))) for c in COUNTERS],
+        ("verified", isinstance(user.get("verified"), bool)),
+    ]
+    return next((name for name, ok in checks if not ok), None)

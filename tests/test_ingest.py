@@ -3,9 +3,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines
+from likecast.sources.feed import ingest_posts, parse_lines, quarantine_lines, reject_reason_counts, reject_reasons
 from likecast.sources.tables import read_table
-from reference_ingest import ingest, kind_of
+from reference_ingest import ingest, kind_of, reject_reason
 
 # Made-up posts and accounts for the ingest cases below.
 USER = {"screen_name": "u1", "followers_count": 10, "friends_count": 2, "listed_count": 0,
@@ -105,3 +105,28 @@ def test_event_time_parse(spark):
     got = [r[0] for r in df.select(parse_created_at(F.col("t"))).collect()]
     assert str(got[0]) == "2026-03-27 10:53:04" and got[1] == got[0]
     assert got[2:] == [None, None, None]
+
+
+def test_reject_reason_of_each_case(spark):
+    rows = [(i, value) for i, (_, value, _) in enumerate(CASES)]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, value STRING")
+    got = {r["line_id"]: r["reason"] for r in reject_reasons(lines).collect()}
+    want = {i: reject_reason(value) for i, value in rows if reject_reason(value) is not None}
+    assert got == want
+    assert got[CASES.index(next(c for c in CASES if c[0] == "plain post"))] == "no_original"
+    assert got[CASES.index(next(c for c in CASES if c[0] == "verified as string"))] == "verified"
+    assert set(got) == {i for i, (_, _, expected) in enumerate(CASES) if expected is None}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reject_reasons_match_plain_python(spark, request, which):
+    lines = read_table(spark, request.getfixturevalue(which), "feed_lines")
+    want = sorted((r["line_id"], reject_reason(r["value"])) for r in lines.select("line_id", "value").collect()
+                  if reject_reason(r["value"]) is not None)
+    reasons = reject_reasons(lines)
+    assert sorted((r["line_id"], r["reason"]) for r in reasons.collect()) == want
+    assert reasons.count() == quarantine_lines(lines).count()
+    counts = {(r["reason"]): (r["rows"], r["lines"]) for r in reject_reason_counts(reasons).collect()}
+    for reason in {w[1] for w in want}:
+        ids = [w[0] for w in want if w[1] == reason]
+        assert counts[reason] == (len(ids), len(set(ids)))
