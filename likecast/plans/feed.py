@@ -108,6 +108,11 @@ def original_reach(spark: SparkSession, base: str) -> DataFrame:
     return ev.original_reach(events(spark, base))
 
 
+def daily_original_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, distinct sharers of each original and their combined followers."""
+    return ev.daily_original_reach(events(spark, base))
+
+
 def tag_heavy_hitters_approx(spark: SparkSession, base: str) -> DataFrame:
     return feedstats.tag_heavy_hitters(events(spark, base))
 

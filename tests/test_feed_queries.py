@@ -77,6 +77,22 @@ def test_original_reach(spark, base, evts):
     assert got == want
 
 
+def test_daily_original_reach(spark, base, evts):
+    per = defaultdict(dict)
+    for e in sorted(evts, key=lambda e: (e["received_at"], e["line_id"])):
+        if e["sharer"] is None or e["event_at"] is None:
+            continue
+        d = per[(e["event_at"].date(), e["original_id"])]
+        if e["followers"] is not None:
+            d[e["sharer"]] = e["followers"]
+        else:
+            d.setdefault(e["sharer"], None)
+    want = {k: (len(d), sum(v or 0 for v in d.values())) for k, d in per.items()}
+    got = {(r["day"], r["original_id"]): (r["sharers"], r["reach"])
+           for r in feed.daily_original_reach(spark, base).collect()}
+    assert got == want
+
+
 def test_trending_windows(spark, base, evts):
     counts = defaultdict(Counter)
     for e in evts:
