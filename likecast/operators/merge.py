@@ -1,11 +1,18 @@
 """Upserts into a persisted keyed table that keeps the best row per key.
 
-The table is a sequence of complete Parquet versions; a merge reads the
-current version and the incoming rows, keeps the best row per key and writes
-the next version, so a failed merge leaves the previous version intact and
-re-running a merge gives the same content. Keeping the best row is
-associative, commutative and idempotent, so re-merging a batch, or merging
-batches in another order, does not change the table (up to exact ties).
+The table is a base version plus a short list of runs, each a Parquet folder
+written once and never changed. A merge reduces the incoming rows to the best
+row per key and writes them as a new run, so its cost grows with the batch, not
+with the table. Every ``compact_every`` runs, a compaction folds the base and
+the runs into the next base version, so a key's rows are rewritten once per
+``compact_every`` merges instead of at every merge. Reading takes the best row
+per key over the base and the open runs.
+
+Keeping the best row is associative, commutative and idempotent, so re-merging
+a batch, merging batches in another order, or compacting at other points does
+not change what the table reads as (up to exact ties). A failed merge or
+compaction leaves the folders already listed intact; only a finished write is
+added to the list.
 """
 
 from __future__ import annotations
@@ -18,24 +25,48 @@ from likecast.operators.dedupe import keep_best
 class KeptTable:
     """A table holding, per key, the row greatest in ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], columns: list[str],
+                 compact_every: int = 8):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark, self.path, self.keys, self.order, self.columns = spark, path.rstrip("/"), keys, order, columns
-        self.version = 0
+        self.compact_every = compact_every
+        self.base: str | None = None
+        self.runs: list[str] = []
+        self._written = 0
 
     @property
     def current(self) -> str | None:
-        return f"{self.path}/v{self.version:06d}" if self.version else None
+        """The newest folder written, or None before the first merge."""
+        return self.runs[-1] if self.runs else self.base
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        payload = [c for c in self.columns if c not in self.keys and c not in self.order]
+        return keep_best(rows.select(*self.columns), self.keys, self.order, payload).select(*self.columns)
+
+    def _next_folder(self, kind: str) -> str:
+        self._written += 1
+        return f"{self.path}/{kind}{self._written:06d}"
 
     def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.current) if self.current else None
+        folders = ([self.base] if self.base else []) + self.runs
+        if not folders:
+            return None
+        if not self.runs:
+            return self.spark.read.parquet(self.base)
+        return self._best(self.spark.read.parquet(*folders))
 
     def merge(self, incoming: DataFrame) -> None:
-        rows = incoming.select(*self.columns)
-        old = self.read()
-        if old is not None:
-            rows = old.select(*self.columns).unionByName(rows)
-        payload = [c for c in self.columns if c not in self.keys and c not in self.order]
-        best = keep_best(rows, self.keys, self.order, payload).select(*self.columns)
-        nxt = f"{self.path}/v{self.version + 1:06d}"
-        best.write.mode("overwrite").parquet(nxt)
-        self.version += 1
+        run = self._next_folder("run")
+        self._best(incoming).write.mode("overwrite").parquet(run)
+        self.runs.append(run)
+        if len(self.runs) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the open runs into a new base version."""
+        if not self.runs:
+            return
+        nxt = self._next_folder("base")
+        self.read().write.mode("overwrite").parquet(nxt)
+        self.base, self.runs = nxt, []

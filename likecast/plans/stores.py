@@ -63,9 +63,9 @@ def merge_feed_batches(lines: DataFrame, table: KeptTable, batch_ids: list[int],
         table.merge(ingest_posts(part).select(*POST_COLUMNS))
 
 
-def posts_table(spark: SparkSession, path: str) -> KeptTable:
+def posts_table(spark: SparkSession, path: str, compact_every: int = 8) -> KeptTable:
     """A unique-posts table: per id the row with most likes, ties to the greatest author, text, hashtags."""
-    return KeptTable(spark, path, ["id"], ["likes", "author", "text", "hashtags"], POST_COLUMNS)
+    return KeptTable(spark, path, ["id"], ["likes", "author", "text", "hashtags"], POST_COLUMNS, compact_every)
 
 
 def unique_posts_merge(spark: SparkSession, base: str, batches_per_merge: int = 24) -> DataFrame:

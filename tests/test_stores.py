@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from likecast.operators.dedupe import unique_posts as dedupe_posts
 from likecast.plans import stores
 from likecast.session import new_run_dir
+from likecast.sources.feed import ingest_posts
 from likecast.sources.tables import read_table
 
 
@@ -31,6 +33,22 @@ def test_merge_order_does_not_matter(spark, small):
     assert _snapshot(a.read(), ["id", "likes"]) == _snapshot(b.read(), ["id", "likes"])
 
 
+def test_compaction_does_not_change_the_table(spark, small):
+    lines = read_table(spark, small, "feed_lines")
+    ids = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
+    tables = []
+    for every in (1, 3, 1000):
+        t = stores.posts_table(spark, new_run_dir(spark, "merge_test"), compact_every=every)
+        stores.merge_feed_batches(lines, t, ids, batches_per_merge=7)
+        tables.append(t)
+    assert tables[0].runs == [] and len(tables[2].runs) == -(-len(ids) // 7)
+    want = _snapshot(dedupe_posts(ingest_posts(lines)), ["id", "likes", "text"])
+    for t in tables:
+        assert _snapshot(t.read(), ["id", "likes", "text"]) == want
+    tables[2].compact()
+    assert tables[2].runs == [] and _snapshot(tables[2].read(), ["id", "likes", "text"]) == want
+
+
 def test_archive_reload_and_any_order(spark, small):
     lines = read_table(spark, small, "feed_lines")
     ids = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
