@@ -109,13 +109,16 @@ def max_before(df: DataFrame, order: list[str], value: str, bucket: Column, out:
     A global running maximum would need one task for all rows. Here each
     bucket (a coarse slice of the order, e.g. the minute of arrival) takes its
     running maximum in parallel, and the maxima of earlier buckets come from a
-    prefix over the per-bucket table, which has one row per bucket.
+    prefix over the per-bucket table, which has one row per bucket. That table
+    grows with the span of the order, not the row count; the join is left to
+    adaptive execution, which broadcasts it only when its measured size is
+    under the broadcast threshold and shuffles it otherwise.
     """
     rows = df.withColumn("_bucket", bucket)
     per = rows.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select("_bucket", F.max("_bmax").over(earlier).alias("_prior"))
     inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_inside", F.max(value).over(inside)).join(F.broadcast(per), "_bucket", "inner")
+    rows = rows.withColumn("_inside", F.max(value).over(inside)).join(per, "_bucket", "inner")
     best = F.greatest(F.col("_prior"), F.col("_inside"))
     return rows.withColumn(out, best).drop("_bucket", "_prior", "_inside")
