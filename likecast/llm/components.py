@@ -1,0 +1,42 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from likecast.session import checkpointed
+
+
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Per source ``a``, the smallest id among itself and its targets ``b``; written, so that the joins
+    with it can split a source that has very many links."""
+    return checkpointed(pairs.groupBy("a").agg(F.min("b").alias("low"))
+                        .select("a", F.least("a", "low").alias("low")))
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node that has a link to another node.
+
+    ``component`` is the smallest node id reachable over the links. Each pass first points every larger
+    neighbour of a node at the node's smallest neighbour, then points every node at its smallest smaller
+    neighbour; the links end as one star per component. Links live in the shared checkpoint folder
+    between passes. Null ends and links from a node to itself are ignored; no links give no rows.
+    """
+    edges = checkpointed(links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+                         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("a") != F.col("b")))
+                         .distinct())
+    before = None
+    while True:
+        now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        if now == before or now["n"] == 0:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = checkpointed(both.join(_stars(both), "a").where("b > a")
+                             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = _stars(large)
+        edges = checkpointed(large.join(low, "a").where("b != low")
+                             .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                             .unionByName(low.select("a", F.col("low").alias("b"))).distinct())
