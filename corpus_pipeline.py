@@ -42,7 +42,8 @@ def target_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token pieces with their place in the training sequences."""
-    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file()), ["doc_id", "start"])
+    pieces = packing.token_pieces(docs, jobs.tokenizer_file())
+    return packing.pack(pieces, ["doc_id", "start"], packing.group_count(docs))
 
 
 STAGES = [

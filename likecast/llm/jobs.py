@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likecast.llm import grades, language, mixing, packing, simhash
+from likecast.llm import dialogues, grades, interpolation, language, mixing, packing, simhash, vectors, warc
 from likecast.llm.words import id_class
+from likecast.session import new_run_dir
 from likecast.sources.tables import read_table
 
 #: Families of sources, by what they were collected from, with the share of words that each should get.
@@ -43,9 +44,10 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the packed training sequences."""
-    pieces = packing.token_pieces(read_table(spark, base, "documents"), tokenizer_file())
+    docs = read_table(spark, base, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file())
     slim = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(slim, ["doc_id", "start"])
+    return packing.pack(slim, ["doc_id", "start"], packing.group_count(docs))
 
 
 def languages(spark: SparkSession, base: str) -> DataFrame:
@@ -71,3 +73,28 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, base, "documents"), levels, MIX_WEIGHTS)
     return mixed.select("doc_id", levels["domain"].alias("domain"), "lang", "source",
                         mixing.count_words("text").alias("words"), "epoch")
+
+
+def speaker_rotations(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation rendered once per participant, with the spans to train on."""
+    return dialogues.rotated_dialogues(read_table(spark, base, "conversations"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages into WARC archives below the shared folder and list the records as read back."""
+    folder = new_run_dir(spark, "archive")
+    records = warc.read_records(warc.write_archive(read_table(spark, base, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def vector_components(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and the component that it belongs to."""
+    return vectors.near_duplicates(read_table(spark, base, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability under an interpolated model, and under add-one word frequencies.
+
+    One class in seven is held out of training, so the model can be judged on unseen texts.
+    """
+    return interpolation.score_texts(read_table(spark, base, "documents"), id_class("doc_id", 7) == 2)

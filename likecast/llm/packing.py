@@ -96,18 +96,21 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = 4096, group_tokens: int = 4_000_000,
+def group_count(docs: DataFrame, text: str = "text", group_chars: int = 16_000_000) -> int:
+    """How many groups give each about ``group_chars`` characters of text."""
+    return 1 + (docs.agg(F.sum(F.length(text))).first()[0] or 0) // group_chars
+
+
+def pack(pieces: DataFrame, order: list[str], groups: int, capacity: int = 4096,
          length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies in the packed sequences.
 
-    Pieces are dealt at random, by a hash of the ``order`` columns, to groups of about ``group_tokens``
-    tokens; every group is packed on its own, so groups stay small at any number of documents and only their
+    Pieces are dealt at random, by a hash of the ``order`` columns, to ``groups`` groups, and every group is
+    packed on its own. With a number of groups that grows with the documents, groups stay small, and only their
     last sequences are partly empty. No piece may be longer than ``capacity``. Repeated rows are packed each,
     and no pieces give no rows. ``sequence_id`` and ``offset`` columns already in ``pieces`` are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", "_group")
-    total = pieces.agg(F.sum(length)).first()[0] or 0
-    groups = max(1, round(total / group_tokens))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(order, kind="stable", ignore_index=True)
