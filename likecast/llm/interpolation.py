@@ -111,8 +111,8 @@ def _estimates(texts: pd.DataFrame, answers: pd.DataFrame, tokens: int, types: i
     _, token, context, pair, sizes = _ngrams(texts["text"].tolist())
     counts = np.concatenate(_wide(answers.sort_values("bucket")))
     seen = counts[context]
-    chances = np.stack([counts[pair] / np.maximum(seen, 1), counts[token] / max(tokens, 1),
-                        np.full(len(token), 1 / (types + 1))])
+    uniform = np.full(len(token), 1 / (types + 1))
+    chances = np.stack([counts[pair] / np.maximum(seen, 1), counts[token] / tokens if tokens else uniform, uniform])
     return counts[token], np.ceil(np.log2(seen + 1)).astype(np.int64), chances, sizes
 
 
