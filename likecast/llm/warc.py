@@ -114,11 +114,12 @@ def _ranges(rows: Iterable[tuple]) -> Iterator[tuple[str, int, int, list[tuple[i
         yield file, start, stop, parts
 
 
-def read_records(selected: DataFrame, folder: str, splits: int | None = None) -> DataFrame:
+def read_records(selected: DataFrame, folder: str, task_bytes: int = 64 << 20) -> DataFrame:
     """The records that the index rows ``selected`` name, read from their byte ranges.
 
-    Index rows are sorted by file and offset; neighbours are fetched in one read. Responses are checked against
-    their digest. A revisit has no payload of its own, but the size of the payload it refers to.
+    Index rows are sorted by file and offset; neighbours are fetched in one read. Each task fetches about
+    ``task_bytes``, however short the index itself is. Responses are checked against their digest. A revisit has no
+    payload of its own, but the size of the payload it refers to. No index rows give no records.
     """
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -130,5 +131,5 @@ def read_records(selected: DataFrame, folder: str, splits: int | None = None) ->
             yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype({"refers_to": "Int64"})
 
     places = selected.select("file", "offset", "length")
-    dealt = places.repartitionByRange(splits, "file", "offset") if splits else places.repartitionByRange("file", "offset")
-    return dealt.sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORDS)
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORDS)
