@@ -59,7 +59,3 @@ def json_int(v: Column) -> Column:
     d = F.try_variant_get(v, "$", "double")
     clamped = F.greatest(F.least(d, F.lit(float(INT_MAX))), F.lit(float(INT_MIN)))
     return F.when(is_json_number(v), clamped.cast("int"))
-
-
-def json_boolean(v: Column) -> Column:
-    return F.when(is_json_boolean(v), F.try_variant_get(v, "$", "boolean"))

@@ -64,7 +64,7 @@ def parse_created_at(text: Column) -> Column:
     separately: it must be one of the English abbreviations. The zone offset is
     applied, so the result is the UTC time. Anything malformed gives null.
     """
-    ts = F.try_to_timestamp(F.substring(text, 5, 1000), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    ts = F.try_to_timestamp(F.substr(text, F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))
     day = F.substring(text, 1, 3)
     well_formed = (F.substring(text, 4, 1) == F.lit(" ")) & day.isin(*WEEKDAYS)
     return F.when(well_formed, from_micros(F.unix_micros(ts)))

@@ -15,12 +15,11 @@ FEATURES = ["bias", "text_length", "tag_score", "followers_count", "friends_coun
 AUTHOR_FEATURES = ["followers_count", "friends_count", "listed_count", "favourites_count", "statuses_count"]
 
 
-def feature_columns(tag_score: Column) -> list[Column]:
-    """The nine unscaled features of a post row as DOUBLE columns, in model order."""
+def post_numbers() -> list[Column]:
+    """The unscaled features that a post row holds by itself, as DOUBLE columns: all but the hashtag score."""
     return [
         F.lit(1.0).alias("bias"),
         utf16_length(F.col("text")).cast("double").alias("text_length"),
-        F.coalesce(tag_score, F.lit(0)).cast("double").alias("tag_score"),
         *[F.col(f"author.{c}").cast("double").alias(c) for c in AUTHOR_FEATURES],
         F.col("author.verified").cast("double").alias("verified"),
     ]
@@ -32,15 +31,15 @@ def post_features(posts: DataFrame, scores: DataFrame, by: list[str] | None = No
     ``scores`` holds ``compat_score`` and ``standard_score`` per ``by`` + id; a
     post without a score (no tags) scores 0. The result keeps both scores so one
     table serves both presets: ``tag_score`` is the compat score, and
-    ``standard_score`` rides along as a plain column.
+    ``standard_score`` rides along as a plain column. Only numbers meet the
+    scores, so no text is shuffled.
     """
     by = by or []
-    j = posts.join(scores.drop("split"), by + ["id"], "left")
-    return j.select(
-        *by, "id", "split", *feature_columns(F.col("compat_score")),
-        F.coalesce(F.col("standard_score"), F.lit(0)).cast("double").alias("standard_score"),
-        "likes",
-    )
+    numbers = posts.select(*by, "id", "split", *post_numbers(), "likes")
+    score = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("double")
+    j = (numbers.join(scores.drop("split"), by + ["id"], "left")
+         .withColumns({"tag_score": score("compat_score"), "standard_score": score("standard_score")}))
+    return j.select(*by, "id", "split", *FEATURES, "standard_score", "likes")
 
 
 def preset_rows(features: DataFrame, by: list[str] | None = None, presets: tuple[str, ...] = ("compat", "standard"),

@@ -26,12 +26,14 @@ def scan_counts(parsed: DataFrame) -> DataFrame:
 def redeliveries(lines: DataFrame) -> DataFrame:
     """line_ids seen more than once, with their copy count and whether all copies are equal.
 
-    Equality of all copies is ``min = max`` over (batch_id, received_at, value),
-    an exact byte-wise comparison that aggregates partially.
+    Ids are counted first, so only the lines of repeated ids are compared, whole:
+    all copies are equal when the smallest and the greatest (batch_id, received_at,
+    value) are.
     """
+    repeated = lines.groupBy("line_id").count().where("count > 1").select("line_id")
     row = F.struct("batch_id", "received_at", "value")
-    g = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"), (F.min(row) == F.max(row)).alias("identical"))
-    return g.where(F.col("copies") >= 2)
+    return (lines.join(repeated, "line_id", "left_semi").groupBy("line_id")
+            .agg(F.count(F.lit(1)).alias("copies"), (F.min(row) == F.max(row)).alias("identical")))
 
 
 def batch_counts(parsed: DataFrame) -> DataFrame:

@@ -10,16 +10,24 @@ per key over the base and the open runs.
 
 Keeping the best row is associative, commutative and idempotent, so re-merging
 a batch, merging batches in another order, or compacting at other points does
-not change what the table reads as (up to exact ties). A failed merge or
-compaction leaves the folders already listed intact; only a finished write is
-added to the list.
+not change what the table reads as (up to exact ties).
+
+The list of live folders is a table of its own below the same path. Every merge
+or compaction adds one row with the new list, in one file that appears as a
+whole, and the newest row counts. So a table opened again, after a restart or by
+another session, goes on where the last finished write left it, and a failed
+write changes nothing. Folder names are never used twice. One writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likecast.operators.dedupe import keep_best
+from likecast.sources.tables import read_if_written
 
 
 class KeptTable:
@@ -31,42 +39,41 @@ class KeptTable:
             raise ValueError("compact_every must be at least 1")
         self.spark, self.path, self.keys, self.order, self.columns = spark, path.rstrip("/"), keys, order, columns
         self.compact_every = compact_every
-        self.base: str | None = None
-        self.runs: list[str] = []
-        self._written = 0
-
-    @property
-    def current(self) -> str | None:
-        """The newest folder written, or None before the first merge."""
-        return self.runs[-1] if self.runs else self.base
+        self.version, self.base, self.runs = 0, None, []
+        lists = read_if_written(spark, f"{self.path}/live")
+        if lists is not None:
+            newest = lists.agg(F.max(F.struct("version", "base", "runs")).alias("r")).first()["r"]
+            self.version, self.base, self.runs = newest["version"], newest["base"], list(newest["runs"])
 
     def _best(self, rows: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in self.keys and c not in self.order]
         return keep_best(rows.select(*self.columns), self.keys, self.order, payload).select(*self.columns)
 
-    def _next_folder(self, kind: str) -> str:
-        self._written += 1
-        return f"{self.path}/{kind}{self._written:06d}"
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        name = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{name}")
+        return name
+
+    def _list(self, base: str | None, runs: list[str]) -> None:
+        row = [(self.version + 1, base, runs)]
+        (self.spark.createDataFrame(row, "version long, base string, runs array<string>").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/live"))
+        self.version, self.base, self.runs = self.version + 1, base, runs
 
     def read(self) -> DataFrame | None:
-        folders = ([self.base] if self.base else []) + self.runs
+        """The best row per key, or None before the first merge."""
+        folders = [f"{self.path}/{name}" for name in ([self.base] if self.base else []) + self.runs]
         if not folders:
             return None
-        if not self.runs:
-            return self.spark.read.parquet(self.base)
-        return self._best(self.spark.read.parquet(*folders))
+        rows = self.spark.read.parquet(*folders)
+        return self._best(rows) if self.runs else rows
 
     def merge(self, incoming: DataFrame) -> None:
-        run = self._next_folder("run")
-        self._best(incoming).write.mode("overwrite").parquet(run)
-        self.runs.append(run)
+        self._list(self.base, self.runs + [self._write(self._best(incoming), "run")])
         if len(self.runs) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Fold the open runs into a new base version."""
-        if not self.runs:
-            return
-        nxt = self._next_folder("base")
-        self.read().write.mode("overwrite").parquet(nxt)
-        self.base, self.runs = nxt, []
+        if self.runs:
+            self._list(self._write(self.read(), "base"), [])

@@ -35,7 +35,8 @@ def label_stats(df: DataFrame, label: str = "likes", by: list[str] | None = None
         (F.min(y) == F.max(y)).alias("const"),
     )
     var0 = F.when(F.col("const"), F.lit(0.0)).otherwise(F.col("v"))
-    compat_mean = F.floor(F.col("s") / F.col("n")).cast("double")
+    # The remainder goes first: a decimal quotient is rounded, which could lift it to the next whole number.
+    compat_mean = ((F.col("s") - F.pmod("s", F.col("n").cast("decimal(20,0)"))) / F.col("n")).cast("double")
     rows = F.array(
         F.struct(F.lit("compat").alias("preset"), compat_mean.alias("mean"),
                  F.sqrt(var0 + F.pow(F.col("a") - compat_mean, 2)).alias("std")),

@@ -14,17 +14,17 @@ from likecast.operators.dedupe import unique_posts as dedupe_posts
 from likecast.sources.feed import (
     ingest_posts,
     parse_lines,
+    read_feed_text,
     quarantine_lines,
     reject_reason_counts,
     reject_reasons,
-    spread_lines,
 )
 from likecast.session import checkpointed
 from likecast.sources.tables import read_table
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return spread_lines(read_table(spark, base, "feed_lines"))
+    return read_table(spark, base, "feed_lines")
 
 
 def parsed_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -36,6 +36,11 @@ def accepted_posts(spark: SparkSession, base: str) -> DataFrame:
     return ingest_posts(feed_lines(spark, base))
 
 
+def text_feed_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Every accepted line of newline-delimited text files as the typed embedded original."""
+    return ingest_posts(read_feed_text(spark, path))
+
+
 def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """The feed rows ingest rejects, unchanged."""
     return quarantine_lines(feed_lines(spark, base))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from likecast.operators.features import FEATURES
 from likecast.operators.scaling import label_stats
 from likecast.plans.feed import feed_lines
-from likecast.plans.model import Setting, WEIGHTS_SCHEMA, fit_runs, run_posts, run_scaled, weights_rows
+from likecast.plans.model import Setting, WEIGHTS_SCHEMA, fit_runs, scaled_splits, split_posts, weights_rows
 from likecast.session import new_run_dir
-from likecast.sources.feed import parse_lines
+from likecast.sources.feed import POST_COLUMNS, parse_lines
 from likecast.sources.tables import read_table
 from likecast.operators.dedupe import unique_posts
 
@@ -39,8 +39,8 @@ def train_and_report(posts: DataFrame, out_dir: str, setting: Setting = REFERENC
     """
     spark = posts.sparkSession
     posts = _write(posts, f"{out_dir}/unique_posts")
-    split = _write(run_posts(posts, [setting]), f"{out_dir}/split_posts")
-    scaled = _write(run_scaled(split), f"{out_dir}/scaled_features")
+    split = _write(split_posts(posts, [setting]), f"{out_dir}/split_posts")
+    scaled = _write(scaled_splits(split, [setting]), f"{out_dir}/scaled_features")
     result = fit_runs(scaled, [setting])[setting.run_id]
     spark.createDataFrame(weights_rows({setting.run_id: result}), WEIGHTS_SCHEMA).write.parquet(f"{out_dir}/weights")
 
@@ -62,12 +62,11 @@ def train_and_report(posts: DataFrame, out_dir: str, setting: Setting = REFERENC
 def like_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Raw feed → quarantine and accepted posts → unique posts → model → report."""
     out = new_run_dir(spark, "like_model_job")
-    parsed = parse_lines(feed_lines(spark, base))
-    lines_cols = ["line_id", "batch_id", "received_at", "value"]
-    parsed.where(~F.col("accepted")).select(*lines_cols).write.parquet(f"{out}/quarantine")
-    accepted = _write(parsed.where("accepted").select("line_id", "received_at", "id", "text", "author", "hashtags",
-                                                      "likes"), f"{out}/accepted_posts")
-    return train_and_report(unique_posts(accepted), out)
+    parsed = parse_lines(feed_lines(spark, base)).select(
+        "accepted", "line_id", "batch_id", "received_at", F.when(~F.col("accepted"), F.col("value")).alias("value"), *POST_COLUMNS)
+    # One pass over the feed writes both parts: accepted=true holds the posts, accepted=false the quarantined lines.
+    parsed.write.partitionBy("accepted").parquet(f"{out}/lines")
+    return train_and_report(unique_posts(spark.read.parquet(f"{out}/lines").where("accepted")), out)
 
 
 def snapshot_like_model(spark: SparkSession, base: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Two presets exist (see :mod:`likecast.operators.scaling`): ``compat`` reproduces
 the original job's arithmetic, ``standard`` is the statistically sound variant.
-Run settings fan out as generated rows (one per post and setting, from a
-literal array), so every setting shares one scan and one set of shuffles; the
-fit itself reads each setting's training moments from one aggregate.
+Features are made once per distinct split (seed and training share), however many
+run settings use it. One aggregate then gives the moments of every split and
+preset, and each setting is fitted from those.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from likecast.operators import regression as rg
+from likecast.functions.text import vector_text
 from likecast.operators.features import FEATURES, post_features, preset_rows
+from likecast.operators.posts import posts_preview
 from likecast.operators.scaling import label_stats, scaling_stats, standardize, stats_long
 from likecast.operators.split import hash_split, hash_split_column, hash_threshold, random_split
 from likecast.operators.tags import split_tag_scores, tag_occurrences
-from likecast.session import collect_bounded, shared_dir
+from likecast.plans.feed import unique_posts
+from likecast.session import checkpointed
 from likecast.sources.tables import read_table
 
-MAX_SETTINGS = 256
-MAX_MODEL_ROWS = 100_000
+MODELS_PER_PLAN = 100
 
 
 # ---------------------------------------------------------------- examples
@@ -71,30 +73,29 @@ def read_settings(spark: SparkSession, base: str, method: str | None = "hash") -
     df = read_table(spark, base, "run_settings")
     if method is not None:
         df = df.where(F.col("split_method") == method)
-    rows = collect_bounded(df.orderBy("run_id"), MAX_SETTINGS, "run_settings")
+    rows = df.orderBy("run_id").collect()
     return [Setting(int(r.run_id), r.preset, float(r.rate), float(r.tolerance), int(r.max_steps), int(r.seed),
                     float(r.train_fraction), r.split_method) for r in rows]
 
 
-def run_posts(posts: DataFrame, settings: list[Setting]) -> DataFrame:
-    """One row per post and hash-split setting with run_id, preset and split.
+def distinct_splits(settings: list[Setting]) -> list[tuple[int, float]]:
+    """The different (seed, train_fraction) of the settings; a split's id is its place in this list."""
+    return sorted({(s.seed, s.train_fraction) for s in settings})
 
-    The settings are literals in a generated array, so this is a per-row
-    expansion inside the scan's stage, not a join.
-    """
-    runs = F.array(*[
-        F.struct(F.lit(s.run_id).cast("long").alias("run_id"), F.lit(s.preset).alias("preset"),
-                 hash_split_column(F.col("id"), F.lit(s.seed), F.lit(hash_threshold(s.train_fraction))).alias("split"))
-        for s in settings
-    ])
-    return posts.select("*", F.explode(runs).alias("_r")).select("_r.run_id", "_r.preset", "_r.split", *posts.columns)
+
+def split_posts(posts: DataFrame, settings: list[Setting]) -> DataFrame:
+    """``posts`` once per distinct hash split of the settings, with ``split_id`` and ``split``."""
+    splits = F.array(*[
+        F.struct(F.lit(i).alias("split_id"), hash_split_column(F.col("id"), F.lit(seed), F.lit(hash_threshold(share))).alias("split"))
+        for i, (seed, share) in enumerate(distinct_splits(settings))])
+    return posts.select("*", F.explode(splits).alias("_s")).select("_s.split_id", "_s.split", *posts.columns)
 
 
-def run_scaled(posts_with_runs: DataFrame) -> DataFrame:
-    """Scaled examples per run, each with its own preset, split and statistics."""
-    feats = split_features(posts_with_runs, by=["run_id", "preset"])
-    rows = preset_rows(feats, by=["run_id"], preset_col="preset")
-    return standardize(rows, scaling_stats(rows, by=["run_id"]), by=["run_id"])
+def scaled_splits(posts: DataFrame, settings: list[Setting]) -> DataFrame:
+    """Scaled examples per ``split_id`` and preset that the settings use, each with its own statistics."""
+    feats = split_features(posts, by=["split_id"])
+    rows = preset_rows(feats, by=["split_id"], presets=tuple(sorted({s.preset for s in settings})))
+    return standardize(rows, scaling_stats(rows, by=["split_id"]), by=["split_id"])
 
 
 @dataclass
@@ -112,19 +113,16 @@ class RunResult:
         return self.test.sse(self.fit.weights) / divisor
 
 
-def fit_runs(scaled: DataFrame, settings: list[Setting], key: str = "run_id") -> dict[int, RunResult]:
-    """Fit every run from its training moments; moments of both splits come from one aggregate."""
-    m = rg.moments(scaled, FEATURES, "likes", by=[key, "split"])
-    rows = collect_bounded(m, 2 * MAX_SETTINGS, "moments")
-    d = len(FEATURES)
-    got = {(r[key], r["split"]): rg.Moments.from_row(r, d) for r in rows}
+def fit_runs(scaled: DataFrame, settings: list[Setting]) -> dict[int, RunResult]:
+    """Fit every run from the training moments of its split and preset; all moments come from one aggregate."""
+    d, splits = len(FEATURES), distinct_splits(settings)
+    got = {(r["split_id"], r["preset"], r["split"]): rg.Moments.from_row(r, d)
+           for r in rg.moments(scaled, FEATURES, "likes", by=["split_id", "preset", "split"]).collect()}
     empty = rg.Moments(0, np.zeros((d, d)), np.zeros(d), 0.0)
     out = {}
     for s in settings:
-        train = got.get((s.run_id, "train"), empty)
-        test = got.get((s.run_id, "test"), empty)
-        fit = rg.descend(train, s.rate, s.tolerance, s.max_steps)
-        out[s.run_id] = RunResult(s, fit, train, test)
+        train, test = (got.get((splits.index((s.seed, s.train_fraction)), s.preset, part), empty) for part in ("train", "test"))
+        out[s.run_id] = RunResult(s, rg.descend(train, s.rate, s.tolerance, s.max_steps), train, test)
     return out
 
 
@@ -141,37 +139,41 @@ def hash_runs(spark: SparkSession, base: str, posts: DataFrame) -> tuple[DataFra
     settings = read_settings(spark, base, "hash")
     if not settings:
         return None, {}
-    scaled = run_scaled(run_posts(posts, settings))
+    scaled = checkpointed(scaled_splits(split_posts(posts, settings), settings))
     return scaled, fit_runs(scaled, settings)
 
 
-def predictions(scaled: DataFrame, results: dict[int, RunResult], key: str = "run_id") -> DataFrame:
-    """Prediction and residual per run and post; the fitted weights enter as literals per run."""
-    pred = F.lit(None).cast("double")
-    for rid, r in results.items():
-        pred = F.when(F.col(key) == rid, rg.prediction(dict(zip(FEATURES, r.fit.weights.tolist())))).otherwise(pred)
-    out = scaled.where(F.col(key).isin(list(results))).select(key, "id", "split", pred.alias("prediction"), "likes")
-    return out.withColumn("residual", F.col("prediction") - F.col("likes"))
+def predictions(scaled: DataFrame, results: dict[int, RunResult]) -> DataFrame:
+    """Prediction and residual per run and post. The fitted weights, a row per run setting, are broadcast."""
+    splits = distinct_splits([r.setting for r in results.values()])
+    rows = [(rid, splits.index((r.setting.seed, r.setting.train_fraction)), r.setting.preset, r.fit.weights.tolist())
+            for rid, r in results.items()]
+    fitted = scaled.sparkSession.createDataFrame(rows, "run_id long, split_id int, preset string, weights array<double>")
+    value = rg.prediction({f: F.col("weights")[i] for i, f in enumerate(FEATURES)})
+    return (scaled.join(F.broadcast(fitted), ["split_id", "preset"])
+            .select("run_id", "id", "split", value.alias("prediction"), "likes")
+            .withColumn("residual", F.col("prediction") - F.col("likes")))
 
 
 # ---------------------------------------------------------------- stored models
 
 def read_models(spark: SparkSession, base: str) -> dict[int, dict[str, float]]:
-    rows = collect_bounded(read_table(spark, base, "model_weights"), MAX_MODEL_ROWS, "model_weights")
     models: dict[int, dict[str, float]] = {}
-    for r in rows:
+    for r in read_table(spark, base, "model_weights").collect():
         models.setdefault(int(r.model_id), {})[r.feature] = float(r.weight)
     return models
 
 
 def model_predictions(scaled: DataFrame, models: dict[int, dict[str, float]]) -> DataFrame:
-    """One row per model and example: a generated array of per-model predictions."""
-    per = F.array(*[F.struct(F.lit(mid).cast("long").alias("model_id"),
-                             rg.prediction({f: w.get(f, 0.0) for f in FEATURES}).alias("prediction"))
-                    for mid, w in sorted(models.items())])
-    keep = [c for c in ("preset",) if c in scaled.columns]
-    return scaled.select(*keep, "id", "split", "likes", F.explode(per).alias("_m")).select(
-        "_m.model_id", *keep, "id", "split", "_m.prediction", "likes")
+    """One row per model and example. Models enter as literals, so many others take several passes."""
+    keep, ids, parts = [c for c in ("preset",) if c in scaled.columns], sorted(models), []
+    for first in range(0, max(1, len(ids)), MODELS_PER_PLAN):
+        per = F.array(*[F.struct(F.lit(i).cast("long").alias("model_id"),
+                                 rg.prediction({f: models[i].get(f, 0.0) for f in FEATURES}).alias("prediction"))
+                        for i in ids[first:first + MODELS_PER_PLAN]]).cast("array<struct<model_id: bigint, prediction: double>>")
+        parts.append(scaled.select(*keep, "id", "split", "likes", F.explode(per).alias("_m")).select(
+            "_m.model_id", *keep, "id", "split", "_m.prediction", "likes"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- jobs over the default split
@@ -183,9 +185,7 @@ def _posts(spark: SparkSession, base: str) -> DataFrame:
     statistics); the checkpoint runs the parse and dedupe once and cuts the
     lineage, so a lost executor recomputes from the checkpoint, not the feed.
     """
-    from likecast.plans.feed import unique_posts
-    shared_dir(spark)
-    return unique_posts(spark, base).checkpoint(eager=True)
+    return checkpointed(unique_posts(spark, base))
 
 
 def post_features_table(spark: SparkSession, base: str) -> DataFrame:
@@ -200,15 +200,17 @@ def tag_scores_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def settings_splits(spark: SparkSession, base: str) -> DataFrame:
+    """The split of every unique post under every hash-split run setting."""
     settings = read_settings(spark, base, "hash")
-    posts = _posts(spark, base).select("id")
-    if not settings:
-        return posts.select(F.lit(None).cast("long").alias("run_id"), "id", F.lit(None).cast("string").alias("split")).limit(0)
-    return run_posts(posts, settings).select("run_id", "id", "split")
+    runs = F.array(*[F.struct(F.lit(s.run_id).cast("long").alias("run_id"), F.lit(s.seed).alias("seed"),
+                              F.lit(hash_threshold(s.train_fraction)).cast("long").alias("threshold")) for s in settings])
+    runs = runs.cast("array<struct<run_id: bigint, seed: bigint, threshold: bigint>>")
+    return unique_posts(spark, base).select("id", F.explode(runs).alias("r")).select(
+        "r.run_id", "id", hash_split_column(F.col("id"), F.col("r.seed"), F.col("r.threshold")).alias("split"))
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
-    posts = hash_split(_posts(spark, base))
+    posts = hash_split(unique_posts(spark, base))
     tagged = F.size("hashtags") > 0
     train = F.col("split") == "train"
     one = posts.agg(F.count(F.lit(1)).alias("unique_posts"), F.count_if(train).alias("train_examples"),
@@ -219,7 +221,7 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_stats_table(spark: SparkSession, base: str) -> DataFrame:
-    train = hash_split(_posts(spark, base)).where(F.col("split") == "train")
+    train = hash_split(unique_posts(spark, base)).where(F.col("split") == "train")
     return label_stats(train, "likes")
 
 
@@ -233,12 +235,26 @@ def features_scaled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features_preview(spark: SparkSession, base: str) -> DataFrame:
-    from likecast.functions.text import vector_text
     train = post_features_table(spark, base).where(F.col("split") == "train").orderBy("id").limit(10)
     return train.select("id", vector_text([F.col(c) for c in FEATURES]).alias("features"),
                         F.lit(len(FEATURES)).cast("int").alias("width"), "likes")
 
 
+def features_scaled_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The ten training examples with the smallest ids, their scaled features written as one vector."""
+    scaled = scaled_presets(default_features(_posts(spark, base)), presets=("compat",))
+    return (scaled.where("split = 'train'").orderBy("id").limit(10)
+            .select("id", vector_text([F.col(c) for c in FEATURES]).alias("features"), "likes"))
+
+
+def tag_scores_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The ten tagged training posts with the smallest ids: a one-line summary and the hashtag score."""
+    posts = hash_split(_posts(spark, base)).where("split = 'train'")
+    scores = split_tag_scores(tag_occurrences(posts, keep=["id", "split"]))
+    first = posts_preview(posts.where(F.size("hashtags") > 0))
+    return scores.join(first, "id").select("id", "summary", F.col("compat_score").alias("tag_score"))
+
+
 def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of each unscaled feature with likes over training examples."""
     train = post_features_table(spark, base).where(F.col("split") == "train")
@@ -256,7 +272,7 @@ def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def _default_moments(spark: SparkSession, base: str) -> dict[tuple[str, str], rg.Moments]:
     scaled = scaled_presets(default_features(_posts(spark, base)))
-    rows = collect_bounded(rg.moments(scaled, FEATURES, "likes", by=["preset", "split"]), 8, "moments")
+    rows = rg.moments(scaled, FEATURES, "likes", by=["preset", "split"]).collect()
     return {(r["preset"], r["split"]): rg.Moments.from_row(r, len(FEATURES)) for r in rows}
 
 
@@ -358,17 +374,9 @@ def random_split_fit(spark: SparkSession, base: str) -> DataFrame:
     if not settings:
         return spark.createDataFrame([], HOLDOUT_SCHEMA + ", train_examples BIGINT, test_examples BIGINT")
     posts = _posts(spark, base)
-    parts = []
-    for s in settings:
-        parts.append(random_split(posts, seed=s.seed, fraction=s.train_fraction)
-                     .select(F.lit(s.run_id).cast("long").alias("run_id"), F.lit(s.preset).alias("preset"),
-                             "split", *posts.columns))
-    runs = parts[0]
-    for p in parts[1:]:
-        runs = runs.unionByName(p)
-    shared_dir(spark)
-    runs = runs.checkpoint(eager=True)
-    scaled = run_scaled(runs)
+    parts = [random_split(posts, seed, share).select(F.lit(i).alias("split_id"), "split", *posts.columns)
+             for i, (seed, share) in enumerate(distinct_splits(settings))]
+    scaled = scaled_splits(checkpointed(reduce(DataFrame.unionByName, parts)), settings)
     results = fit_runs(scaled, settings)
     rows = [(rid, r.fit.steps, float(r.fit.history[-1]), r.test_cost, r.train.n, r.test.n)
             for rid, r in sorted(results.items())]

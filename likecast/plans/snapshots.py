@@ -32,10 +32,6 @@ def snapshot_validate(spark: SparkSession, base: str) -> DataFrame:
     return v.select("snapshot_id", "post_id", "valid", "problem")
 
 
-def snapshot_clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_snapshots(spark, base)
-
-
 def snapshot_latest(spark: SparkSession, base: str) -> DataFrame:
     return sn.latest(clean_snapshots(spark, base))
 
@@ -84,6 +80,5 @@ def snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
     table = KeptTable(spark, f"{out}/current", ["post_id"], ["captured_at", "snapshot_id"], sn.LATEST_COLUMNS)
     for day in days:
         table.merge(staged_df.where(F.col("_day") == F.lit(day)))
-    if table.current is None:
-        return sn.latest(clean_snapshots(spark, base)).limit(0)
-    return table.read()
+    merged = table.read()
+    return sn.latest(staged_df) if merged is None else merged

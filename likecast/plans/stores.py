@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from likecast.functions.time import utc_date
 from likecast.operators.merge import KeptTable
 from likecast.plans.feed import feed_lines
-from likecast.session import new_run_dir
-from likecast.sources.feed import AUTHOR_TYPE, POST_COLUMNS, parse_lines
+from likecast.session import checkpointed, new_run_dir
+from likecast.sources.feed import AUTHOR_TYPE, POST_COLUMNS, ingest_posts, parse_lines
 from likecast.sources.tables import read_table
 
 ARCHIVE_COLUMNS = ["event_date", "line_id", "received_at", *POST_COLUMNS]
+FILES_PER_FOLDER = 4
 LINE_COLUMNS = ["line_id", "batch_id", "received_at", "value"]
 
 
@@ -25,11 +26,12 @@ def archive_batches(lines: DataFrame, table: str, quarantine: str) -> None:
     loading batches in any order, or a batch again, yields the same table, and
     a late line lands in the folder of its event day.
     """
-    parsed = parse_lines(lines)
-    acc = parsed.where("accepted").dropDuplicates(["line_id"])
-    acc = acc.select(utc_date(F.col("event_at")).alias("event_date"), "batch_id", "line_id", "received_at",
-                     *POST_COLUMNS)
-    (acc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    parsed = checkpointed(parse_lines(lines).select(
+        *LINE_COLUMNS[:-1], F.when(~F.col("accepted"), F.col("value")).alias("value"), "accepted",
+        utc_date(F.col("event_at")).alias("event_date"), *POST_COLUMNS))
+    acc = parsed.where("accepted").dropDuplicates(["line_id"]).select(*ARCHIVE_COLUMNS[:1], "batch_id", *ARCHIVE_COLUMNS[1:])
+    # Rows of a folder meet in a few tasks, so a day's batch is a few files and not one per task.
+    (acc.repartition("event_date", "batch_id", F.pmod(F.xxhash64("line_id"), F.lit(FILES_PER_FOLDER))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch_id").parquet(table))
     rej = parsed.where(~F.col("accepted")).select(*LINE_COLUMNS)
     (rej.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -55,7 +57,6 @@ def merge_feed_batches(lines: DataFrame, table: KeptTable, batch_ids: list[int],
     the same as merging them one by one, since the best row per key does not
     depend on how the rows are grouped.
     """
-    from likecast.sources.feed import ingest_posts
     ids = sorted(batch_ids)
     for i in range(0, len(ids), batches_per_merge):
         group = ids[i:i + batches_per_merge]
@@ -73,6 +74,5 @@ def unique_posts_merge(spark: SparkSession, base: str, batches_per_merge: int =
     batch_ids = [r[0] for r in lines.select("batch_id").distinct().collect()]
     table = posts_table(spark, new_run_dir(spark, "unique_posts_merge"))
     merge_feed_batches(lines, table, batch_ids, batches_per_merge)
-    if table.current is None:
-        return spark.createDataFrame([], lines.schema).limit(0)
-    return table.read()
+    merged = table.read()
+    return ingest_posts(lines).select(*POST_COLUMNS) if merged is None else merged

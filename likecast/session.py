@@ -1,4 +1,4 @@
-"""Session helpers: where jobs write their tables, and bounded collection of small inputs."""
+"""Session helpers: where jobs write their tables and checkpoints."""
 
 from __future__ import annotations
 
@@ -32,16 +32,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small parameter table, refusing one with more than ``limit`` rows.
-
-    Used for model weights and run settings, whose size is fixed by the user,
-    never by the data volume.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows")
-    return rows
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder of job ``name`` and return the table read back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

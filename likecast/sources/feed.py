@@ -45,7 +45,7 @@ POST_COLUMNS = ["id", "text", "author", "hashtags", "likes"]
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("value", T.StringType()),
 ])
 
@@ -58,25 +58,6 @@ _ORIGINAL = ("struct<id_str: variant, text: variant, favorite_count: variant, "
              "verified: variant>>")
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read captured feed lines stored as Parquet (line_id, batch_id, received_at, value)."""
-    return spark.read.parquet(path)
-
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over every core when the scan yields fewer splits than cores.
-
-    Parsing is the costliest step of every feed job and runs where the lines
-    are. A large feed already has many more splits than cores and is left
-    alone (no shuffle); a small file with a few row groups is dealt out
-    round-robin so the parse is not limited to a few tasks.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a newline-delimited text feed; each line becomes one ``value`` row."""
     return spark.read.text(path)
@@ -119,17 +100,13 @@ def _original_valid(p: Column) -> Column:
 def _decode(lines: DataFrame, value_col: str) -> DataFrame:
     """Parse each line once and add ``_env``, ``kind`` and the typed original ``_orig``."""
     last_duplicate_key_wins(lines.sparkSession)
-    # Brackets make the parser reject trailing garbage and expose a second value
-    # (two envelopes joined by a comma) as element 1. The explode of a one-element
-    # array stops the optimizer from copying the parse into every later check.
-    parsed = lines.select(
-        "*",
-        F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]"))))).alias("_doc"),
-    )
-    env = F.when(
-        F.try_variant_get("_doc", "$[1]", "variant").isNull(),
-        F.try_variant_get("_doc", "$[0]", _ENVELOPE),
-    )
+    # The parser ignores whatever follows the first complete value. So the line stands in an array before a
+    # number made from the line itself: only if the line is one whole JSON value is that number the second
+    # element. The explode of a one-element array stops the optimizer from copying the parse into later checks.
+    end = F.xxhash64(F.col(value_col))
+    framed = F.concat(F.lit("["), F.col(value_col), F.lit(","), end.cast("string"), F.lit("]"))
+    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(framed))).alias("_doc"))
+    env = F.when(F.try_variant_get("_doc", "$[1]", "bigint") == end, F.try_variant_get("_doc", "$[0]", _ENVELOPE))
     step = parsed.select("*", env.alias("_env")).drop("_doc")
     rt = F.col("_env.retweeted_status")
     qt = F.col("_env.quoted_status")
@@ -240,12 +217,3 @@ def reject_reason_counts(reasons: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("line_id").alias("lines"),
     )
-
-
-def accepted_share_lines(parsed: DataFrame) -> DataFrame:
-    """Accepted lines of a parsed feed, one row per ``line_id``.
-
-    Redelivered rows are byte-identical copies, so any copy stands for the line;
-    ``dropDuplicates`` keeps one per id with a partial aggregate before the shuffle.
-    """
-    return parsed.where("accepted").dropDuplicates(["line_id"])

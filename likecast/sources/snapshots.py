@@ -23,7 +23,7 @@ LATEST_COLUMNS = ["post_id", "snapshot_id", "captured_at", "text", "author", "ha
 
 def trimmed_id(col: str = "post_id"):
     """The id without leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(F.col(col), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.btrim(F.col(col), F.lit(" \t\r\n"))
 
 
 def validate(snapshots: DataFrame) -> DataFrame:

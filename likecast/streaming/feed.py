@@ -19,15 +19,15 @@ from likecast.functions.time import MICROS_PER_HOUR, from_micros, hour_start, mi
 from likecast.operators.dedupe import keep_best
 from likecast.operators.segments import max_before
 from likecast.sources.feed import FEED_SCHEMA, POST_COLUMNS, parse_lines
+from likecast.sources.tables import read_if_written
 
 INGEST_COLUMNS = ["line_id", "received_at", *POST_COLUMNS]
 LINE_COLUMNS = ["line_id", "batch_id", "received_at", "value"]
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Feed lines landing as Parquet files in ``source``, oldest file first."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_feed_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Feed lines landing as Parquet files in ``source``; a micro-batch takes all that has landed."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(source)
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -37,12 +37,8 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*columns, "epoch")
-    except Exception as e:  # the table does not exist until a batch has written rows
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+    table = read_if_written(spark, path)
+    return None if table is None else table.select(*columns, "epoch")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
@@ -97,22 +93,37 @@ def read_unique_posts(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- hourly tag sightings
 
-def _deduped_lines(lines: DataFrame, redelivery_horizon: str) -> DataFrame:
-    """Drop copies of a line_id seen within ``redelivery_horizon`` of arrival time (streaming state)."""
-    arrival = F.timestamp_micros(micros(F.col("received_at")))
-    marked = lines.withColumn("_arrival", arrival).withWatermark("_arrival", redelivery_horizon)
-    return marked.dropDuplicatesWithinWatermark(["line_id"]).drop("_arrival")
+def _new_events(batch: DataFrame, out: str, epoch: int) -> DataFrame:
+    """Accepted lines of a micro-batch that no earlier one held, one row per line.
+
+    ``out/seen`` keeps the ids of all lines taken so far in a folder per delivery batch. Copies of a line share
+    their delivery batch, so only the folders that this micro-batch touches are read, however old they are. What
+    the same micro-batch wrote before a failure is not looked at.
+    """
+    lines = (parse_lines(batch).where("accepted and event_at is not null").dropDuplicates(["line_id"])
+             .select("line_id", "batch_id", "received_at", "event_at", "kind", "hashtags")).persist()
+    seen = read_if_written(batch.sparkSession, f"{out}/seen")
+    if seen is None:
+        return lines
+    touched = [r[0] for r in lines.select("batch_id").distinct().collect()]
+    return lines.join(seen.where(F.col("batch_id").isin(touched) & (F.col("epoch") < epoch)).select("line_id"), "line_id", "left_anti")
+
+
+def _remember(lines: DataFrame, out: str, epoch: int) -> None:
+    (lines.select("line_id", "batch_id", F.lit(epoch).cast("long").alias("epoch")).repartition("batch_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "epoch").parquet(f"{out}/seen"))
 
 
-def start_tag_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = True,
-                     redelivery_horizon: str = "72 hours") -> StreamingQuery:
-    """Per batch, partial sighting counts per (event hour, tag); late lines add to old hours."""
+def start_tag_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Per batch, partial sighting counts per (event hour, tag). Lines count once, whenever they and their copies come."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_lines(batch).where("accepted and event_at is not null").dropDuplicates(["line_id"])
-        tags = parsed.select(hour_start(F.col("event_at")).alias("hour"),
-                             F.explode(F.array_distinct(F.transform("hashtags", fold_tag))).alias("tag"))
+        new = _new_events(batch, out, epoch).persist()
+        tags = new.select(hour_start(F.col("event_at")).alias("hour"),
+                          F.explode(F.array_distinct(F.transform("hashtags", fold_tag))).alias("tag"))
         write_epoch(tags.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("sightings")), f"{out}/tag_hourly", epoch)
-    return _start(_deduped_lines(lines, redelivery_horizon), handle, checkpoint, once)
+        _remember(new, out, epoch)
+        new.unpersist()
+    return _start(lines, handle, checkpoint, once)
 
 
 def read_tag_hourly(spark: SparkSession, out: str) -> DataFrame | None:
@@ -125,7 +136,7 @@ def read_tag_hourly(spark: SparkSession, out: str) -> DataFrame | None:
 # ---------------------------------------------------------------- watermarked hourly shares
 
 def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool = True,
-                        delay_hours: int = 24, redelivery_horizon: str = "72 hours") -> StreamingQuery:
+                        delay_hours: int = 24) -> StreamingQuery:
     """Count accepted share lines per event hour, dropping lines behind the watermark.
 
     Lines are taken in (received_at, line_id) order. The watermark of a line is
@@ -143,8 +154,8 @@ def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool
         carried = None
         if prev is not None:
             carried = prev.where(F.col("epoch") < epoch).agg(F.max("high")).first()[0]
-        acc = (parse_lines(batch).where("accepted and event_at is not null").dropDuplicates(["line_id"])
-               .select("line_id", "received_at", "event_at", "kind", micros(F.col("event_at")).alias("t")))
+        new = _new_events(batch, out, epoch).persist()
+        acc = new.select("line_id", "received_at", "event_at", "kind", micros(F.col("event_at")).alias("t"))
         acc = max_before(acc, ["received_at", "line_id"], "t", F.floor(micros(F.col("received_at")) / 60_000_000))
         high = F.greatest(F.col("max_before"), F.lit(carried).cast("long")) if carried is not None else F.col("max_before")
         kept = acc.where(high.isNull() | (F.col("t") >= high - F.lit(delay))).persist()
@@ -156,8 +167,10 @@ def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool
         if top is not None:
             write_epoch(spark.createDataFrame([(int(top),)], "high BIGINT"), f"{out}/high", epoch)
             _emit_final(spark, out, epoch, carried, top, delay)
+        _remember(new, out, epoch)
         kept.unpersist()
-    return _start(_deduped_lines(lines, redelivery_horizon), handle, checkpoint, once)
+        new.unpersist()
+    return _start(lines, handle, checkpoint, once)
 
 
 def _emit_final(spark: SparkSession, out: str, epoch: int, old_high, new_high: int, delay: int) -> None:
@@ -172,6 +185,9 @@ def _emit_final(spark: SparkSession, out: str, epoch: int, old_high, new_high: i
         newly = newly & (end > F.lit(old_high - delay))
     totals = parts.where(F.col("epoch") <= epoch).groupBy("h").agg(
         F.sum("retweets").alias("retweets"), F.sum("quotes").alias("quotes")).where(newly)
+    done = read_epochs(spark, f"{out}/final", ["h"])  # hours that an end of input closed stay as they are
+    if done is not None:
+        totals = totals.join(done.where(F.col("epoch") != epoch).select("h"), "h", "left_anti")
     write_epoch(totals, f"{out}/final", epoch)
 
 
@@ -184,7 +200,9 @@ def finish_hourly_shares(spark: SparkSession, out: str) -> None:
     totals = parts.groupBy("h").agg(F.sum("retweets").alias("retweets"), F.sum("quotes").alias("quotes"))
     if done is not None:
         totals = totals.join(done.select("h"), "h", "left_anti")
-    write_epoch(totals, f"{out}/final", -1)
+    # A folder of its own for each end of input, named for the last micro-batch before it.
+    last = parts.agg(F.max("epoch")).first()[0]
+    write_epoch(totals, f"{out}/final", -1 - last)
 
 
 def read_hourly_shares(spark: SparkSession, out: str) -> DataFrame | None:

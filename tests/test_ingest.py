@@ -38,6 +38,12 @@ CASES = [
     ("null retweet", json.dumps({"retweeted_status": None, "quoted_status": post()}), None),
     ("empty retweet", json.dumps({"retweeted_status": {}, "quoted_status": post()}), None),
     ("empty line", "", None),
+    ("closing bracket", VALID + "]", None),
+    ("closing bracket and text", VALID + "] x", None),
+    ("closing bracket and a number", VALID + "],[1", None),
+    ("closing bracket and an envelope", VALID + "]," + VALID, None),
+    ("comma and a number", VALID + ",0", None),
+    ("white space around", " \t" + VALID + "\r\n ", ("1", 5)),
     ("blank line", "   ", None),
     ("truncated", VALID[:-1], None),
     ("inside an array", "[" + VALID + "]", None),

@@ -11,6 +11,8 @@ from likecast.operators.features import FEATURES, post_features, preset_rows
 from likecast.operators.scaling import label_stats, scaling_stats, standardize
 from likecast.operators.tags import split_tag_scores, tag_counts, tag_occurrences, tag_scores
 from likecast.functions.text import utf16_length
+from likecast.plans import model
+from likecast.plans.feed import unique_posts
 
 AUTHOR = "struct<screen_name:string,followers_count:int,friends_count:int,listed_count:int,favourites_count:int," \
          "statuses_count:int,verified:boolean>"
@@ -79,11 +81,62 @@ def test_compat_test_split_uses_training_count(spark):
     assert all(r["bias"] == pytest.approx(2.0) for r in scaled)
 
 
-def test_cost_divisors():
+@pytest.mark.parametrize("preset, cost", [("compat", 0.5), ("standard", 2.0)])
+def test_cost_divisors(preset, cost):
     # Residuals 2, 2 on two test rows, with N = 8 training rows.
-    m = rg.Moments(2, np.zeros((1, 1)), np.zeros(1), 8.0)
-    assert m.sse(np.zeros(1)) / (2 * 8) == 0.5
-    assert m.sse(np.zeros(1)) / (2 * 2) == 2.0
+    setting = model.Setting(1, preset, 0.1, 0.0, 0, 42, 0.8, "hash")
+    train, test = (rg.Moments(n, np.zeros((9, 9)), np.zeros(9), 8.0) for n in (8, 2))
+    assert model.RunResult(setting, rg.descend(train, 0.1, 0.0, 0), train, test).test_cost == cost
+
+
+def test_label_mean_is_exact_for_many_rows(spark):
+    # 3,000,001 rows with a sum of 135,000,044: just below 45 per row.
+    likes = F.when(F.col("id") == 0, 44).otherwise(45).cast("int")
+    got = {r["preset"]: r for r in label_stats(spark.range(3_000_001).select(likes.alias("likes"))).collect()}
+    assert got["compat"]["mean"] == 44 and got["compat"]["std"] == pytest.approx(1.0, abs=1e-3)
+    below = spark.createDataFrame([(-1,), (0,)], "likes int")
+    assert {r["preset"]: r["mean"] for r in label_stats(below).collect()} == {"compat": -1, "standard": -0.5}
+
+
+def test_settings_share_the_work_of_a_split(spark, small):
+    posts = unique_posts(spark, small)
+    settings = [model.Setting(i, ("compat", "standard")[i % 2], 0.1, 0.0, i % 3, 42, 0.8, "hash") for i in range(300)]
+    rows = model.split_posts(posts, settings)
+    assert rows.count() == posts.count()
+    scaled = model.scaled_splits(rows, settings).cache()
+    results = model.fit_runs(scaled, settings)
+    assert len(results) == 300 and results[0].fit.weights == pytest.approx(results[6].fit.weights)
+    got = model.predictions(scaled, {i: results[i] for i in (2, 5)}).groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in got} == {2: posts.count(), 5: posts.count()}
+
+
+def test_jobs_agree_with_plain_matrix_sums(spark, small):
+    """Costs, gradient steps and held-out costs, recomputed from the scaled rows with NumPy."""
+    rows = model.features_scaled(spark, small).collect()
+    part = {}
+    for preset in ("compat", "standard"):
+        for split in ("train", "test"):
+            own = [r for r in rows if r["preset"] == preset and r["split"] == split]
+            part[preset, split] = np.array([[r[c] for c in FEATURES] for r in own]), np.array([r["likes"] for r in own], float)
+    weights = {i: np.array([w[f] for f in FEATURES]) for i, w in model.read_models(spark, small).items()}
+    n = len(part["compat", "train"][1])
+    for r in model.linear_cost(spark, small).collect():
+        x, y = part[r["preset"], r["split"]]
+        divisor = n if r["preset"] == "compat" else len(y)
+        assert r["cost"] == pytest.approx(((x @ weights[r["model_id"]] - y) ** 2).sum() / (2 * divisor), rel=1e-6)
+    x, y = part["compat", "train"]
+    for r in model.gradient_step(spark, small).collect():
+        w = weights[r["model_id"]]
+        assert r["weight"] == pytest.approx((w - 0.1 * x.T @ (x @ w - y) / n)[r["position"]], rel=1e-6, abs=1e-6)
+    settings = [s for s in model.read_settings(spark, small) if (s.seed, s.train_fraction) == (42, 0.8) and s.max_steps <= 500]
+    costs = {r["run_id"]: r for r in model.holdout_cost(spark, small).collect()}
+    for s in settings:
+        (x, y), (tx, ty), w = part[s.preset, "train"], part[s.preset, "test"], np.zeros(9)
+        for _ in range(costs[s.run_id]["steps"]):
+            w = w - s.rate * x.T @ (x @ w - y) / n
+        assert costs[s.run_id]["train_cost"] == pytest.approx(((x @ w - y) ** 2).sum() / (2 * n), rel=1e-6)
+        assert costs[s.run_id]["test_cost"] == pytest.approx(
+            ((tx @ w - ty) ** 2).sum() / (2 * (n if s.preset == "compat" else len(ty))), rel=1e-6)
 
 
 def test_overshoot_stops_after_one_step():
@@ -106,9 +159,7 @@ def test_empty_training_raises():
 
 
 def test_moments_match_scan_and_numpy(spark, small):
-    from likecast.plans.feed import unique_posts
-    from likecast.plans.model import default_features, scaled_presets
-    scaled = scaled_presets(default_features(unique_posts(spark, small)), presets=("compat",)).where(
+    scaled = model.scaled_presets(model.default_features(unique_posts(spark, small)), presets=("compat",)).where(
         "split = 'train'").persist()
     m = rg.Moments.from_row(rg.moments(scaled, FEATURES).first(), len(FEATURES))
     a = rg.descend(m, 0.1, 0.0, 10)

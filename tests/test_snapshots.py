@@ -8,7 +8,7 @@ from likecast.plans import snapshots_sql as sq
 
 CASES = [
     (sp.snapshot_validate, sq.SNAPSHOT_VALIDATE_SQL),
-    (sp.snapshot_clean, sq.SNAPSHOT_CLEAN_SQL),
+    (sp.clean_snapshots, sq.SNAPSHOT_CLEAN_SQL),
     (sp.snapshot_latest, sq.SNAPSHOT_LATEST_SQL),
     (sp.snapshot_like_growth, sq.SNAPSHOT_LIKE_GROWTH_SQL),
     (sp.snapshot_unique_posts, sq.SNAPSHOT_UNIQUE_POSTS_SQL),

@@ -63,3 +63,17 @@ def test_archive_reload_and_any_order(spark, small):
     assert got.count() == got.select("line_id").distinct().count()
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() == spark.read.parquet(f"{once}/quarantine").count()
+
+
+def test_a_table_opened_again_goes_on(spark):
+    row = lambda i, likes: (i, likes, None, "text", [])
+    schema = "id string, likes int, author string, text string, hashtags array<string>"
+    path = new_run_dir(spark, "merge_test")
+    stores.posts_table(spark, path, compact_every=3).merge(spark.createDataFrame([row("a", 1), row("b", 5)], schema))
+    want = {"a": 1, "b": 5}
+    for likes in range(2, 7):
+        table = stores.posts_table(spark, path, compact_every=3)
+        assert {r["id"]: r["likes"] for r in table.read().collect()} == want
+        table.merge(spark.createDataFrame([row("a", likes), row(f"c{likes}", 0), row("b", 4)], schema))
+        want |= {"a": likes, f"c{likes}": 0}
+    assert {r["id"]: r["likes"] for r in stores.posts_table(spark, path).read().collect()} == want
