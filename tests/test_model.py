@@ -13,6 +13,7 @@ from likecast.operators.tags import split_tag_scores, tag_counts, tag_occurrence
 from likecast.functions.text import utf16_length
 from likecast.plans import model
 from likecast.plans.feed import unique_posts
+from likecast.session import checkpointed
 
 AUTHOR = "struct<screen_name:string,followers_count:int,friends_count:int,listed_count:int,favourites_count:int," \
          "statuses_count:int,verified:boolean>"
@@ -99,7 +100,7 @@ def test_label_mean_is_exact_for_many_rows(spark):
 
 
 def test_settings_share_the_work_of_a_split(spark, small):
-    posts = unique_posts(spark, small)
+    posts = checkpointed(unique_posts(spark, small))
     settings = [model.Setting(i, ("compat", "standard")[i % 2], 0.1, 0.0, i % 3, 42, 0.8, "hash") for i in range(300)]
     rows = model.split_posts(posts, settings)
     assert rows.count() == posts.count()
