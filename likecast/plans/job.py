@@ -66,7 +66,7 @@ def like_model_job(spark: SparkSession, base: str) -> DataFrame:
         "accepted", "line_id", "batch_id", "received_at", F.when(~F.col("accepted"), F.col("value")).alias("value"), *POST_COLUMNS)
     # One pass over the feed writes both parts: accepted=true holds the posts, accepted=false the quarantined lines.
     parsed.write.partitionBy("accepted").parquet(f"{out}/lines")
-    return train_and_report(unique_posts(spark.read.parquet(f"{out}/lines").where("accepted")), out)
+    return train_and_report(unique_posts(spark.read.parquet(f"{out}/lines").where("accepted = 'true'")), out)
 
 
 def snapshot_like_model(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from likecast.operators.features import FEATURES, post_features, preset_rows
 from likecast.operators.scaling import label_stats, scaling_stats, standardize
 from likecast.operators.tags import split_tag_scores, tag_counts, tag_occurrences, tag_scores
 from likecast.functions.text import utf16_length
-from likecast.plans import model
+from likecast.plans import job, model
 from likecast.plans.feed import unique_posts
 from likecast.session import checkpointed
 
@@ -177,3 +177,10 @@ def test_moments_match_scan_and_numpy(spark, small):
 def test_standard_bias_stays_one(spark):
     scaled = _scaled(spark, three_posts(spark), presets=("standard",)).collect()
     assert all(r["bias"] == 1.0 for r in scaled)
+
+
+def test_training_job_reports_the_counts_of_the_feed(spark, small):
+    report = dict(map(tuple, job.like_model_job(spark, small).collect()))
+    posts = unique_posts(spark, small).count()
+    assert report["unique_posts"] == posts == report["train_examples"] + report["test_examples"]
+    assert report["train_cost"] > 0 and report["weight_0"] == 0
