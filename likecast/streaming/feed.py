@@ -101,11 +101,11 @@ def _new_events(batch: DataFrame, out: str, epoch: int) -> DataFrame:
     the same micro-batch wrote before a failure is not looked at.
     """
     lines = (parse_lines(batch).where("accepted and event_at is not null").dropDuplicates(["line_id"])
-             .select("line_id", "batch_id", "received_at", "event_at", "kind", "hashtags")).persist()
+             .select("line_id", "batch_id", "received_at", "event_at", "kind", "hashtags"))
     seen = read_if_written(batch.sparkSession, f"{out}/seen")
     if seen is None:
         return lines
-    touched = [r[0] for r in lines.select("batch_id").distinct().collect()]
+    touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
     return lines.join(seen.where(F.col("batch_id").isin(touched) & (F.col("epoch") < epoch)).select("line_id"), "line_id", "left_anti")
 
 
