@@ -15,6 +15,14 @@ def _stars(pairs: DataFrame) -> DataFrame:
                         .select("a", F.least("a", "low").alias("low")))
 
 
+def _finished(edges: DataFrame) -> bool:
+    """Whether the links are stars: every source ``a`` has one target ``b``, and no target is a source."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    nodes = ends.select("end.*").groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 1 or (out = 1 and into = 1)").count() == 0
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node that has a link to another node.
 
@@ -26,13 +34,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = checkpointed(links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
                          .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("a") != F.col("b")))
                          .distinct())
-    before = None
-    while True:
-        now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        if now == before or now["n"] == 0:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = now
+    while not _finished(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = checkpointed(both.join(_stars(both), "a").where("b > a")
                              .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
@@ -40,3 +42,5 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = checkpointed(large.join(low, "a").where("b != low")
                              .select(F.col("b").alias("a"), F.col("low").alias("b"))
                              .unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -123,6 +123,7 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            met = []
             for ids_a, vectors_a, ids_b, vectors_b, width, same in frame.itertuples(index=False):
                 a, b = (np.frombuffer(v, np.float64).reshape(-1, width) for v in (vectors_a, vectors_b))
                 ids, found = np.frombuffer(ids_a if same else ids_a + ids_b, np.int64), []
@@ -130,7 +131,10 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
                 x, y = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
                 links = np.bincount(x, minlength=len(ids)) + np.bincount(y, minlength=len(ids))
                 linked = links > 0
-                yield pd.DataFrame({"id": ids[linked], "links": links[linked], "low": _lowest(len(ids), x, y, ids)[linked]})
+                met.append((ids[linked], links[linked], _lowest(len(ids), x, y, ids)[linked]))
+            if met:
+                every = pd.DataFrame(dict(zip(("id", "links", "low"), map(np.concatenate, zip(*met)))))
+                yield every.groupby(["id", "low"], as_index=False)["links"].sum()
 
     order = ["grp", "width", "cells", "id"]
     placed = usable.mapInPandas(place, "id long, grp string, width int, cells array<int>, at array<double>, unit binary")
@@ -147,8 +151,10 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
     near = F.aggregate(gaps, F.lit(0.0), lambda total, g: total + g * g) <= reach * reach
     pairs = left.join(right, ["grp", "width", "cell"]).where("a <= b").where(near).select("a", "b").distinct()
     side = lambda name, *more: blocks.select(*more, F.col("block").alias(name), F.col("ids").alias(f"ids_{name}"), F.col("vectors").alias(f"vectors_{name}"))
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a skewed join may be split into very many
     met = checkpointed(pairs.join(side("a", "width"), "a").join(side("b"), "b")
                        .select("ids_a", "vectors_a", "ids_b", "vectors_b", "width", (F.col("a") == F.col("b")).alias("same"))
+                       .coalesce(tasks)
                        .mapInPandas(compare, "id long, links long, low long"))
     counts = met.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(met, "id", "low").withColumnRenamed("node", "id")
