@@ -3,6 +3,8 @@ free room of a group's sequences."""
 
 from __future__ import annotations
 
+import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,33 +17,40 @@ from likecast.llm.words import kept_by_worker, text_bytes
 
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 WORDS_KEPT = 500_000
+TOGETHER_BYTES = 1 << 20
 
 
-class WordIds(dict):
-    """Little-endian 32-bit token ids by white-space word, for a tokenizer that never joins words.
+class WordIds:
+    """Little-endian 32-bit token ids by small-letter word, for a tokenizer that never joins words.
 
-    A word of ASCII letters in capitals has the ids of its small letters, and punctuation after letters has ids
-    of its own, so such words are put together from words already met.
+    Unseen words are encoded together. Punctuation after letters has ids of its own, so such a word is put together
+    from its two parts.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        small = word.lower() if word.isascii() else word
-        stem = small.rstrip(PUNCTUATION)
-        if small != word:
-            ids = self[small]
-        elif stem and stem != word and stem.decode("utf-8", "replace").isalpha():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+
+    def _encode(self, words: set[bytes]) -> None:
+        names = list(words.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in names], add_special_tokens=False)
+        self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(names, found))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of every text."""
+        if len(self.known) >= WORDS_KEPT:
+            self.known.clear()
+        split = [t.lower().split() for t in texts]
+        parts, whole = {}, set()
+        for word in set().union(*split).difference(self.known):
+            stem = word.rstrip(PUNCTUATION)
+            if stem and stem != word and stem.decode("utf-8", "replace").isalpha():
+                parts[word] = stem, word[len(stem):]
+            else:
+                whole.add(word)
+        self._encode(whole.union(*parts.values()))
+        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in parts.items())
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", length: int = 4096,
@@ -58,10 +67,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = kept_by_worker(f"word ids {tokenizer_file}", lambda: WordIds(tokenizer_file))
         for frame in frames:
-            for first in range(0, len(frame), 256):
+            for _, part in frame.groupby(frame["text"].map(len).cumsum() // TOGETHER_BYTES):
                 rows = []
-                for name, content in frame.iloc[first:first + 256].itertuples(index=False):
-                    ids = b"".join(map(known.__getitem__, content.split())) + end
+                for name, ids in zip(part["key"], known.encode(part["text"].tolist())):
+                    ids += end
                     total = len(ids) // 4
                     rows += [(name, at, min(length, total - at), ids[4 * at:4 * (at + length)], total)
                              for at in range(0, total, length)]
