@@ -140,3 +140,44 @@ def test_top_posts(spark, base):
     want = sorted(up, key=lambda p: (-p[1], p[0].encode()))[:100]
     got = [(r["id"], r["likes"]) for r in posts.top_posts_by_likes(spark, base).orderBy("rank").collect()]
     assert got == want
+
+
+def test_redelivered_lines(spark, base, raw):
+    copies = defaultdict(list)
+    for line_id, *rest in raw:
+        copies[line_id].append(tuple(rest))
+    want = {k: (len(v), len(set(v)) == 1) for k, v in copies.items() if len(v) > 1 and k is not None}
+    got = {r["line_id"]: (r["copies"], r["identical"]) for r in feed.redelivered_lines(spark, base).collect()}
+    assert got == want
+
+
+def test_batch_ingest_counts(spark, base, raw):
+    want = defaultdict(lambda: [0, 0, set(), set()])
+    for line_id, batch_id, _, value in raw:
+        post, w = brute.ingest(value), want[batch_id]
+        w[0] += 1
+        w[2].add(line_id)
+        if post is not None:
+            w[1] += 1
+            w[3].add(post[0])
+    got = {r["batch_id"]: tuple(r)[1:] for r in feed.batch_ingest_counts(spark, base).collect()}
+    assert got == {b: (n, a, n - a, len(ids - {None}), len(posts)) for b, (n, a, ids, posts) in want.items()}
+
+
+def test_sharer_activity(spark, base, evts):
+    want = defaultdict(list)
+    for e in evts:
+        if e["sharer"] is not None:
+            want[e["sharer"]].append(e)
+    got = {r["sharer"]: (r["shares"], r["originals"]) for r in feed.sharer_activity(spark, base).collect()}
+    assert got == {s: (len(es), len({e["original_id"] for e in es})) for s, es in want.items()}
+
+
+def test_hashtags_per_post(spark, base, raw):
+    best = {}
+    for *_, value in raw:
+        if (p := brute.ingest(value)) is not None:
+            rank = (p[4], p[2], p[1], p[3])
+            best[p[0]] = max(best.get(p[0], rank), rank)
+    got = {r["id"]: r["hashtag_count"] for r in posts.hashtags_per_post(spark, base).collect()}
+    assert got == {k: len(rank[3]) for k, rank in best.items()}
