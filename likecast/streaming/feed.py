@@ -94,24 +94,16 @@ def read_unique_posts(spark: SparkSession, out: str) -> DataFrame | None:
 # ---------------------------------------------------------------- hourly tag sightings
 
 def _new_events(batch: DataFrame, out: str, epoch: int) -> DataFrame:
-    """Accepted lines of a micro-batch that no earlier one held, one row per line.
+    """Accepted lines of a micro-batch that no earlier one held, one row per line: the copy received first.
 
-    ``out/seen`` keeps the ids of all lines taken so far in a folder per delivery batch. Copies of a line share
-    their delivery batch, so only the folders that this micro-batch touches are read, however old they are. What
-    the same micro-batch wrote before a failure is not looked at.
+    ``out/seen`` keeps the ids of all lines taken so far. A copy may come at any time and in any delivery batch, so
+    all of them are looked at, except what the same micro-batch wrote before a failure.
     """
-    lines = (parse_lines(batch).where("accepted and event_at is not null").dropDuplicates(["line_id"])
-             .select("line_id", "batch_id", "received_at", "event_at", "kind", "hashtags"))
-    seen = read_if_written(batch.sparkSession, f"{out}/seen")
-    if seen is None:
-        return lines
-    touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
-    return lines.join(seen.where(F.col("batch_id").isin(touched) & (F.col("epoch") < epoch)).select("line_id"), "line_id", "left_anti")
-
-
-def _remember(lines: DataFrame, out: str, epoch: int) -> None:
-    (lines.select("line_id", "batch_id", F.lit(epoch).cast("long").alias("epoch")).repartition("batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "epoch").parquet(f"{out}/seen"))
+    first = F.min(F.struct("received_at", "event_at", "kind", "hashtags")).alias("first")
+    lines = (parse_lines(batch).where("accepted and event_at is not null").groupBy("line_id").agg(first)
+             .select("line_id", "first.*"))
+    seen = read_epochs(batch.sparkSession, f"{out}/seen", ["line_id"])
+    return lines if seen is None else lines.join(seen.where(F.col("epoch") < epoch).select("line_id"), "line_id", "left_anti")
 
 
 def start_tag_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -121,7 +113,7 @@ def start_tag_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = T
         tags = new.select(hour_start(F.col("event_at")).alias("hour"),
                           F.explode(F.array_distinct(F.transform("hashtags", fold_tag))).alias("tag"))
         write_epoch(tags.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("sightings")), f"{out}/tag_hourly", epoch)
-        _remember(new, out, epoch)
+        write_epoch(new.select("line_id"), f"{out}/seen", epoch)
         new.unpersist()
     return _start(lines, handle, checkpoint, once)
 
@@ -167,7 +159,7 @@ def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool
         if top is not None:
             write_epoch(spark.createDataFrame([(int(top),)], "high BIGINT"), f"{out}/high", epoch)
             _emit_final(spark, out, epoch, carried, top, delay)
-        _remember(new, out, epoch)
+        write_epoch(new.select("line_id"), f"{out}/seen", epoch)
         kept.unpersist()
         new.unpersist()
     return _start(lines, handle, checkpoint, once)

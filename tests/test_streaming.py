@@ -34,6 +34,15 @@ def test_late_lines_and_late_copies(spark):
     assert {((r["hour"] - START).days, r["tag"], r["sightings"]) for r in got} == {(20, "tag", 2), (2, "tag", 2)}
 
 
+def test_copies_in_a_later_delivery_batch_add_nothing(spark):
+    parts = [[line(1, 1, 1), line(2, 1, 1), line(2, 1, 2)], [line(1, 1, 2), line(3, 1, 2)], [line(1, 1, 9), line(3, 1, 9)]]
+    tags = streams.read_tag_hourly(spark, run(spark, streams.start_tag_hourly, parts)).collect()
+    assert [r["sightings"] for r in tags] == [3]
+    out = run(spark, streams.start_hourly_shares, parts)
+    streams.finish_hourly_shares(spark, out)
+    assert [r["retweets"] for r in streams.read_hourly_shares(spark, out).collect()] == [3]
+
+
 def test_hours_closed_at_an_end_of_input_are_not_written_again(spark):
     parts = [[line(1, 1, 1), line(2, 1, 1)], [line(3, 5, 5)], [line(4, 9, 9)]]
     out = run(spark, streams.start_hourly_shares, parts, lambda out: streams.finish_hourly_shares(spark, out))
