@@ -70,11 +70,11 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     shared by all executors, and be a local path or a URI that pyarrow can open.
     """
     rows = pages.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"),
-                                                      text_bytes(payload).alias("payload"))
-    sums = rows.select("key", F.sha1("payload").alias("sum"), F.length("payload").alias("size"))
+                                                      text_bytes(payload).alias("payload")).withColumn("sum", F.sha1("payload"))
+    sums = rows.select("key", "sum", F.length("payload").alias("size"))
     copies = (sums.where(F.col("size") >= revisit_bytes).groupBy("sum").agg(F.min("key").alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("sum", "first"))
-    revisits = sums.join(copies, "sum").where("key != first").select("key", "first").distinct()
+    revisits = sums.join(copies, "sum").where("key != first").select("key", "sum", "first").distinct()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -94,7 +94,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 frame = pd.DataFrame(listed, columns=[c.split()[0] for c in INDEX.split(", ")])
                 yield frame.astype({"refers_to": "Int64"})
 
-    index = rows.join(revisits, "key", "left").select("key", "url", "payload", F.col("first").cast("string")).mapInPandas(write, INDEX)
+    index = rows.join(revisits, ["key", "sum"], "left").select("key", "url", "payload", F.col("first").cast("string")).mapInPandas(write, INDEX)
     index.write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 

@@ -152,6 +152,15 @@ def test_archived_pages_come_back(spark):
     assert head[0] == "WARC/1.1" and "WARC-Target-URI: http://b.example/%0D%0AX:%20y" in head
 
 
+def test_pages_with_a_repeated_id_keep_every_payload(spark):
+    rows = [(1, "one"), (2, "two"), (3, "one"), (3, "new"), (4, "one"), (4, "two")]
+    folder = new_run_dir(spark, "archive_test")
+    index = warc.write_archive(spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string"), folder)
+    got = [(r.page_id, r.refers_to, r.payload and r.payload.decode(), r.digest) for r in warc.read_records(index, folder).collect()]
+    want = [(1, None, "one"), (2, None, "two"), (3, 1, None), (3, None, "new"), (4, 1, None), (4, 2, None)]
+    assert Counter(got) == Counter((*w, warc.payload_digest(h.encode())) for w, (_, h) in zip(want, rows))
+
+
 def test_ranges_join_neighbours_only():
     rows = [("a", 0, 10), ("a", 10, 5), ("a", 15 + warc.GAP, 5), ("a", 21 + 2 * warc.GAP, 5), ("b", 0, 5)]
     assert list(warc._ranges(rows)) == [("a", 0, 20 + warc.GAP, [(0, 10), (10, 5), (15 + warc.GAP, 5)]),
