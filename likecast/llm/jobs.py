@@ -14,7 +14,9 @@ from likecast.sources.tables import read_table
 
 #: Families of sources, by what they were collected from, with the share of words that each should get.
 DOMAINS = {"web": [f"src{i}" for i in range(0, 20, 2)], "reference": [f"src{i}" for i in range(1, 20, 2)]}
-MIX_WEIGHTS = {"domain": {"web": 0.6, "reference": 0.4}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+#: Sources and languages that are not listed share the small weight of "other".
+MIX_WEIGHTS = {"domain": {"web": 0.6, "reference": 0.4, "other": 0.05},
+               "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "other": 0.05}}
 
 
 def tokenizer_file() -> str:
@@ -64,7 +66,8 @@ def mix_levels() -> dict[str, Column]:
     domain = F.lit("other")
     for name, sources in DOMAINS.items():
         domain = F.when(F.col("source").isin(sources), name).otherwise(domain)
-    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    lang = F.when(F.col("lang").isin(list(MIX_WEIGHTS["lang"])), F.col("lang")).otherwise("other")
+    return {"domain": domain, "lang": lang, "source": F.col("source")}
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

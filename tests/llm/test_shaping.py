@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from likecast.llm import dialogues, mixing, packing, warc
+from likecast.llm import dialogues, jobs, mixing, packing, warc
 from likecast.session import new_run_dir
 
 
@@ -109,6 +109,15 @@ def test_mix_takes_whole_epochs_and_a_seeded_prefix(spark):
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, weights).count() == 0
 
 
+def test_unlisted_sources_and_languages_stay_below_the_listed_ones(spark):
+    rows = [("src0", "en", 400), ("src0", "es", 400), ("src0", None, 400), ("src0", "it", 400), ("src1", "en", 1600), ("new", "en", 1600)]
+    docs = spark.createDataFrame([(i, s, lang, "word " * 10) for i, (s, lang) in enumerate((s, lang) for s, lang, n in rows for _ in range(n))],
+                                 "doc_id long, source string, lang string, text string")
+    taken = Counter((r.source, r.lang) for r in mixing.mix(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS).select("source", "lang").collect())
+    assert taken["new", "en"] < taken["src1", "en"] / 2
+    assert taken["src0", None] + taken["src0", "it"] < taken["src0", "es"]
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|assistant|>"), (1, 2, "bob", "Hello 🙂"), (1, 3, "ann", None),
              (1, 3, "ann", None), (2, 0, "system", "Alone."), (3, None, None, "odd"), (None, 1, "cy", "lost")]
