@@ -16,26 +16,30 @@ ANCHORS = ("a an and are for in is of on that the this to was with "
            "auf das dem den der die ein eine für ist mit nicht sich und von zu "
            "au avec dans de des du est et la le les pour que qui sur un une "
            "como del el en las lo los no para por se su una y").split()
-REACH = 12
 
 
 def signatures(text: Column | str, chain: int = 2, anchors: list[str] = ANCHORS) -> Column:
     """The sorted set of a whole text's spot signatures, as an ARRAY<INT> of hashes.
 
     Words are runs of letters and digits in lower case. A signature is an anchor with the next ``chain`` words
-    that are no anchors themselves, looked for among the REACH words after it. A text without any signature, such as
-    a very short one, has a single one made of all its words; null counts as empty.
+    that are no anchors themselves, however far they are. A text without any signature, such as a very short one, has
+    a single one made of all its words; null counts as empty.
     """
     text = F.col(text) if isinstance(text, str) else text
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    common = lambda word: word.isin(anchors)
 
-    def spots(words: Column) -> Column:
-        content = lambda i: F.slice(F.filter(F.slice(words, i + 2, REACH), lambda w: ~common(w)), 1, chain)
-        return F.transform(words, lambda word, i: F.when(common(word), F.struct(word.alias("anchor"), content(i).alias("chain"))))
-
-    full = F.filter(_once(F.split(plain, " "), spots), lambda s: F.size(s["chain"]) == chain)
-    hashed = F.array_sort(F.array_distinct(F.transform(full, lambda s: F.hash(s["anchor"], s["chain"]))))
+    def spots(words: Column, content: Column) -> Column:
+        """Per content word that starts a chain, the hashes of the anchors between the content word before and it."""
+        def ending(first: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(content, i - 1)["at"], F.lit(-1))
+            following = F.slice(content, i + 1, chain)["word"]
+            return F.transform(F.slice(words, before + 2, first["at"] - before - 1), lambda anchor: F.hash(anchor, following))
+        return F.flatten(F.transform(F.slice(content, 1, F.greatest(F.size(content) - chain + 1, F.lit(0))), ending))
+
+    placed = lambda words: F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("at")))
+    hashed = _once(F.split(plain, " "), lambda words: _once(
+        F.filter(placed(words), lambda w: ~w["word"].isin(anchors)), lambda content: spots(words, content)))
+    hashed = F.array_sort(F.array_distinct(hashed))
     return _once(hashed, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(plain))))
 
 

@@ -124,7 +124,7 @@ def spot_set(text, chain=2):
     """The signatures of a text whose words are parted by single spaces."""
     words, found = text.lower().split(), set()
     for i, word in enumerate(words):
-        after = [w for w in words[i + 1:i + 1 + spots.REACH] if w not in spots.ANCHORS][:chain]
+        after = [w for w in words[i + 1:] if w not in spots.ANCHORS][:chain]
         if word in spots.ANCHORS and len(after) == chain:
             found.add((word, *after))
     return found or {tuple(words)}
@@ -133,7 +133,8 @@ def spot_set(text, chain=2):
 def test_spot_signatures_and_components(spark):
     draw = random.Random(5)
     words = [f"word{i}" for i in range(500)] + ["the", "is", "a", "und", "la"] * 40
-    texts = ["", "short text", "the end", "the the the the"]
+    texts = ["", "short text", "the end", "the the the the", "the " * 40 + "old " + "is " * 30 + "house and garden",
+             "the old house"]
     for _ in range(8):
         base = draw.choices(words, k=150)
         for _ in range(4):
@@ -141,7 +142,7 @@ def test_spot_signatures_and_components(spark):
             for _ in range(draw.randint(1, 4)):
                 base = list(base)
                 base[draw.randrange(150)] = f"new{draw.random()}".replace(".", "")
-    texts.append(texts[5].upper())
+    texts.append(texts[7].upper())
     sets = [spot_set(t) for t in texts]
     jaccard = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, found string")
