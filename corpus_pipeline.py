@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likecast.llm import grades, jobs, language, mixing, packing, simhash
-from likecast.session import new_run_dir
+from likecast.session import checkpointed, new_run_dir
 from likecast.sources.tables import read_table
 
 
@@ -27,12 +27,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.
+    """One row of every near-duplicate group: the one with the smallest id, or any if no row has one.
 
-    Rows that repeat an id stay or go together, and rows without an id stay.
+    Rows are told apart by a hash of all their columns, so an id may repeat or be missing. Of rows that are equal
+    in every column, one stays.
     """
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    marked = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash.near_duplicates(marked, key="_row").select("_row", "component_id").distinct()
+    rows = checkpointed(marked.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.groupBy("component_id").agg(first).select("first._row")
+    left = marked.join(rows.join(kept, "_row", "left_anti").select("_row"), "_row", "left_anti")
+    equal = rows.where("times > 1").select("_row")
+    if not equal.isEmpty():
+        left = left.join(equal, "_row", "left_anti").unionByName(left.join(equal, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_every_stage_takes_effect(spark, base):
     assert mixed <= single and packed == mixed
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    draw = random.Random(2)
+    a, b, c, d = (" ".join(f"word{draw.randrange(10_000)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a.upper()), (2, a), (1, b), (3, b), (None, b), (None, c), (None, c), (None, c.upper()), (4, d), (None, d)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in left) == sorted([(a, 1), (b, 1), (c, None), (d, 4)])
+
+
 def test_run_writes_every_stage(spark, base):
     packed = corpus_pipeline.run(spark, base)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
