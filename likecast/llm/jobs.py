@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likecast.llm import dialogues, grades, interpolation, language, mixing, packing, simhash, vectors, warc
+from likecast.llm import (
+    alignment, dialogues, grades, interpolation, language, mixing, packing, passages, phrases, simhash, vectors, warc,
+)
 from likecast.llm.words import id_class
 from likecast.session import new_run_dir
 from likecast.sources.tables import read_table
@@ -101,3 +103,21 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     One class in seven is held out of training, so the model can be judged on unseen texts.
     """
     return interpolation.score_texts(read_table(spark, base, "documents"), id_class("doc_id", 7) == 2)
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of every language whose words keep together best."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
+def tokenizer_alignments(spark: SparkSession, base: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every document, and how usual its token pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def deduplicated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document stands in an earlier one too, and a digest of what is left."""
+    clean = passages.without_repeats(read_table(spark, base, "documents"))
+    return clean.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
