@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,9 @@ from likecast.llm.blobs import pack_numbers, text_parts, unpack_numbers
 from likecast.llm.words import kept_by_worker, text_bytes
 from likecast.session import stored
 
-PART_BYTES = 6 << 20
-WORDS_KEPT = 250_000
+PART_BYTES = 2 << 20
+WORDS_KEPT = 100_000
+WORDS_TOGETHER = 20_000
 #: Neither tokenizer joins what stands on both sides of a single blank before a visible character.
 WORD_START = re.compile(r"(?<! ) (?=\S)")
 ODD_BLANK = re.compile(r" (?:\s|$)")
@@ -44,7 +46,7 @@ def split_words(text: str) -> list[str]:
 
 class WordAligner(dict):
     """Per word with a blank before it: its groups as text, the numbers of tokens of both kinds, of groups and of
-    links, and its links (first id * ``width`` + second id). A word that a tokenizer changes has no groups (None)."""
+    links, and its links (first id * ``width`` + second id, 64 bits each). A word that a tokenizer changes has no groups (None)."""
 
     def __init__(self, byte_file: str, piece_file: str):
         super().__init__()
@@ -65,14 +67,15 @@ class WordAligner(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         new = [w for w in words if w not in self]
-        first = self.first.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        for word, a, b in zip(new, first, self.second.encode(new, num_threads=1)):
-            self[word] = self._align((" " + word).encode(), a.ids, b)
+        for part in (new[i:i + WORDS_TOGETHER] for i in range(0, len(new), WORDS_TOGETHER)):
+            first = self.first.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
+            for word, a, b in zip(part, first, self.second.encode(part, num_threads=1)):
+                self[word] = self._align((" " + word).encode(), a.ids, b)
 
-    def _align(self, content: bytes, first: list[int], second: list[int]) -> tuple[bytes | None, int, int, int, int, list[int]]:
+    def _align(self, content: bytes, first: list[int], second: list[int]) -> tuple[bytes | None, int, int, int, int, bytes]:
         parts_a, parts_b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
         if b"".join(parts_a) != content or b"".join(parts_b) != content:
-            return None, 0, 0, 0, 0, []
+            return None, 0, 0, 0, 0, b""
         groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
         end_a, end_b = len(parts_a[0]), len(parts_b[0])
         while True:
@@ -83,7 +86,7 @@ class WordAligner(dict):
                 groups.append(",".join(map(str, first[from_a:i])) + "|" + ",".join(map(str, second[from_b:j])))
                 from_a, from_b = i, j
                 if i == len(first):
-                    return ";".join(groups).encode(), len(first), len(second), len(groups), len(links), links
+                    return ";".join(groups).encode(), len(first), len(second), len(groups), len(links), pack(f"{len(links)}q", *links)
             if step_a:
                 end_a += len(parts_a[i])
             if step_b:
@@ -126,7 +129,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, key: str = "d
             sums = {m: np.add.reduceat(np.array(n)[every], heads) for m, n in zip(MEASURES, numbers)}
             # Each text's different pairs: all links of all its words, by their place among the part's pairs.
             counts = np.array(numbers[3])
-            pairs, flat = np.unique(np.concatenate([np.array(x, np.int64) for x in links]), return_inverse=True)
+            pairs, flat = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
             first = np.cumsum(counts) - counts
             times = counts[every]
             at = flat[np.repeat(first[every] - np.cumsum(times) + times, times) + np.arange(times.sum())]

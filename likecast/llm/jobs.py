@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from likecast.llm import (
     alignment, dialogues, grades, interpolation, language, mixing, packing, passages, phrases, simhash, vectors, warc,
 )
-from likecast.llm.words import id_class
+from likecast.llm.words import id_class, keep_batches_small
 from likecast.session import new_run_dir
 from likecast.sources.tables import read_table
 
@@ -107,11 +107,13 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The phrases of every language whose words keep together best."""
+    keep_batches_small(spark)
     return phrases.collocations(read_table(spark, base, "documents"))
 
 
 def tokenizer_alignments(spark: SparkSession, base: str) -> DataFrame:
     """How a byte-level and a sentence-piece vocabulary cut every document, and how usual its token pairs are."""
+    keep_batches_small(spark)
     folder = os.environ["TOKENIZER_DIR"]
     return alignment.align_tokens(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                   os.path.join(folder, "piece_bpe_32k.model"))
@@ -119,5 +121,6 @@ def tokenizer_alignments(spark: SparkSession, base: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document stands in an earlier one too, and a digest of what is left."""
+    keep_batches_small(spark)
     clean = passages.without_repeats(read_table(spark, base, "documents"))
     return clean.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

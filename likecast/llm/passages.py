@@ -23,8 +23,8 @@ from likecast.llm.blobs import pack_numbers, text_parts, unpack_numbers
 from likecast.llm.words import text_bytes
 
 MINIMISER_WORDS = 3
-PART_BYTES = 8 << 20
-PASSAGES_KEPT = 200_000
+PART_BYTES = 3 << 20
+PASSAGES_KEPT = 100_000
 #: A word that no UTF-8 text holds stands between packed strings.
 BREAK = b"\xff"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -109,7 +109,7 @@ def _joined(starts: np.ndarray, length: np.ndarray | int, breaks: np.ndarray) ->
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13,
-                      bucket_chars: int = 6_000_000) -> DataFrame:
+                      bucket_chars: int = 3_000_000) -> DataFrame:
     """(id, mark, start, length): stretches of words that lie in windows which also start in a smaller document.
 
     ``mark`` is a hash of the text, which tells rows with the same key apart. Stretches of a document may overlap.

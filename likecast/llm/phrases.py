@@ -31,7 +31,7 @@ BREAK = b"\xff"
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\v\f\r" + bytes(range(65, 91)), BREAK * 10 + bytes(range(97, 123)))
 #: A path's place in the order of prefixes: so many bits of the hash of each of its words.
 KEY_BITS = (24, 16, 12, 12)
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 def piece_words(texts: list[bytes]) -> list[bytes]:
@@ -143,7 +143,7 @@ def _range_cuts(rows: DataFrame, ranges: int, longest: int, one_in: int = 100) -
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30,
-                  range_chars: int = 16_000_000) -> DataFrame:
+                  range_chars: int = 8_000_000) -> DataFrame:
     """(lang, phrase, size, n): how often each n-gram of up to ``longest`` words occurs in its language, if at least
     ``least`` times; and per language a row of size 0 with the number of all words.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,8 @@ def kept_by_worker(name: str, make: Callable[[], object]) -> object:
     if name not in kept:
         kept[name] = make()
     return kept[name]
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send rows to Python workers 1,000 at a time: texts are long, and a worker holds several copies of a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
