@@ -7,13 +7,12 @@ pairs are added up by their first token, and the answers go back to the blocks t
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
-from struct import pack
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from likecast.llm.blobs import pack_numbers, text_parts, unpack_numbers
 from likecast.llm.words import kept_by_worker, text_bytes
@@ -33,6 +32,8 @@ WORDS_TOGETHER = 20_000
 #: Neither tokenizer joins what stands on both sides of a single blank before a visible character.
 WORD_START = re.compile(r"(?<! ) (?=\S)")
 ODD_BLANK = re.compile(r" (?:\s|$)")
+#: How the byte-level vocabulary cuts texts before it merges bytes.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -46,58 +47,71 @@ def split_words(text: str) -> list[str]:
 
 class WordAligner(dict):
     """Per word with a blank before it: its groups as text, the numbers of tokens of both kinds, of groups and of
-    links, and its links (first id * ``width`` + second id, 64 bits each). A word that a tokenizer changes has no groups (None)."""
+    links, and its links (first id * ``width`` + second id, 64 bits each). A word that the second tokenizer changes
+    has no groups (None)."""
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, rank_file: str, piece_file: str):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        self.first, self.second = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.first.encode_special_tokens = True
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
-        hidden = sorted(set(range(256)).difference(shown))
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        self.first_bytes = {i: bytes(map(byte_of.__getitem__, t)) for t, i in self.first.get_vocab(False).items()}
+        self.older: dict[str, tuple] = {}
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.first = Encoding("ranks", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_file=piece_file)
         self.width = self.second.get_piece_size()
         pieces = map(self.second.id_to_piece, range(self.width))
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(pieces)]
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        names = lambda n, end: np.array([b"%d%c" % (i, mark) for i in range(n) for mark in (b",", end)], object)
+        self.first_names, self.second_names = names(len(self.first_sizes), b"|"), names(self.width, b";")
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: dict[str, int]) -> None:
         """Tokenise and align those ``words`` that are new."""
         if len(self) > WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
+        self.update((w, self.older[w]) for w in self.older.keys() & words.keys())
         new = [w for w in words if w not in self]
         for part in (new[i:i + WORDS_TOGETHER] for i in range(0, len(new), WORDS_TOGETHER)):
-            first = self.first.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            for word, a, b in zip(part, first, self.second.encode(part, num_threads=1)):
-                self[word] = self._align((" " + word).encode(), a.ids, b)
-
-    def _align(self, content: bytes, first: list[int], second: list[int]) -> tuple[bytes | None, int, int, int, int, bytes]:
-        parts_a, parts_b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(parts_a) != content or b"".join(parts_b) != content:
-            return None, 0, 0, 0, 0, b""
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        while True:
-            links.append(first[i] * self.width + second[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, first[from_a:i])) + "|" + ",".join(map(str, second[from_b:j])))
-                from_a, from_b = i, j
-                if i == len(first):
-                    return ";".join(groups).encode(), len(first), len(second), len(groups), len(links), pack(f"{len(links)}q", *links)
-            if step_a:
-                end_a += len(parts_a[i])
-            if step_b:
-                end_b += len(parts_b[j])
-
-
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, key: str = "doc_id", text: str = "text",
+            same = []
+            for word, ids in zip(part, self.second.encode(part, num_threads=1)):
+                content = b" " + word.encode()
+                if b"".join(map(self.second_bytes.__getitem__, ids)) == content:
+                    same.append((word, ids, len(content)))
+                else:
+                    self[word] = None, 0, 0, 0, 0, b""
+            if same:
+                self._align(*zip(*sorted(same, key=lambda x: not x[0][:1].strip())))
+
+    def _align(self, words: tuple[str], pieces: tuple[list[int]], sizes: tuple[int]) -> None:
+        """Add ``words``, with those that start with white space last: all others are tokenised as one text."""
+        plain = sum(bool(w[:1].strip()) for w in words)
+        texts = [" " + " ".join(words[:plain])] * (plain > 0) + [" " + w for w in words[plain:]]
+        first = np.concatenate([self.first.encode_to_numpy(t, disallowed_special=()) for t in texts]).astype(np.int64)
+        second = np.fromiter(chain.from_iterable(pieces), np.int64)
+        ends_a, ends_b = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        cuts = np.union1d(ends_a, ends_b)  # every stretch between two cuts is where one pair overlaps
+        a, b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        links = (first[a] * self.width + second[b]).tobytes()
+        shared = cuts[(ends_a[a] == cuts) & (ends_b[b] == cuts)]
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        names = np.concatenate([self.first_names[2 * first + (ends_a == shared[group_a])],
+                                self.second_names[2 * second + (ends_b == shared[group_b])]])
+        names = names[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")].tolist()
+        bounds = np.append(0, np.cumsum(sizes))
+        at = np.stack([np.searchsorted(x, bounds, "right") for x in (ends_a, ends_b, shared, cuts)], 1)
+        heads = at.tolist()
+        for word, counts, x, y in zip(words, np.diff(at, axis=0).tolist(), heads, heads[1:]):
+            self[word] = b"".join(names[x[0] + x[1]:y[0] + y[1]]), *counts, links[8 * x[3]:8 * y[3]]
+
+
+def align_tokens(docs: DataFrame, rank_file: str, piece_file: str, key: str = "doc_id", text: str = "text",
                  bucket_chars: int = 64_000_000) -> DataFrame:
     """(key, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) for every row.
 
-    ``byte_file`` is a byte-level BPE vocabulary without normalisation (A), ``piece_file`` a sentence-piece BPE model
+    ``rank_file`` lists the tokens of a byte-level BPE vocabulary with their ids (A), ``piece_file`` a sentence-piece BPE model
     that puts a blank before the text (B); both must be readable on the executors. A encodes the text with the same
     blank. Token ends that A and B share cut the text into ``n_groups`` groups, whose ids ``groups_sha256`` digests in
     order (``a1,a2|b1;a3|b2``). A link is an overlapping pair of tokens. A pair's count is the number of documents
@@ -111,19 +125,19 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, key: str = "d
     buckets = 16 + (docs.agg(F.sum(F.length(text))).first()[0] or 0) // bucket_chars
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = kept_by_worker(f"aligner {byte_file} {piece_file}", lambda: WordAligner(byte_file, piece_file))
+        known = kept_by_worker(f"aligner {rank_file} {piece_file}", lambda: WordAligner(rank_file, piece_file))
         task = TaskContext.get().partitionId()
         for number, frame in enumerate(text_parts(frames, PART_BYTES)):
             ids, split = defaultdict(count().__next__), [split_words(t.decode("utf-8", "replace")) for t in frame["text"]]
             places = [np.fromiter(map(ids.__getitem__, s), np.int64, len(s)) for s in split]
-            known.learn(list(ids))
+            known.learn(ids)
             groups, *numbers, links = zip(*map(known.__getitem__, ids))
             whole = np.array([g is not None for g in groups])
             keep = np.array([whole[p].all() for p in places])
             places, frame = [p for p, k in zip(places, keep) if k], frame[keep]
             if not places:
                 continue
-            digests = [hashlib.sha256(b";".join(map(groups.__getitem__, p.tolist()))).hexdigest() for p in places]
+            digests = [hashlib.sha256(b"".join(map(groups.__getitem__, p.tolist()))[:-1]).hexdigest() for p in places]
             sizes = np.array([len(p) for p in places])
             every, heads = np.concatenate(places), np.cumsum(sizes) - sizes
             sums = {m: np.add.reduceat(np.array(n)[every], heads) for m, n in zip(MEASURES, numbers)}

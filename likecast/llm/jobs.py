@@ -115,7 +115,7 @@ def tokenizer_alignments(spark: SparkSession, base: str) -> DataFrame:
     """How a byte-level and a sentence-piece vocabulary cut every document, and how usual its token pairs are."""
     keep_batches_small(spark)
     folder = os.environ["TOKENIZER_DIR"]
-    return alignment.align_tokens(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+    return alignment.align_tokens(read_table(spark, base, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
                                   os.path.join(folder, "piece_bpe_32k.model"))
 
 
