@@ -7,9 +7,12 @@ tables, reads ``feed_lines`` and returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likecast.operators import events as ev
 from likecast.operators import feedstats
+from likecast.operators import influence
+from likecast.operators.asof import last_known
 from likecast.operators.dedupe import unique_posts as dedupe_posts
 from likecast.sources.feed import (
     ingest_posts,
@@ -19,7 +22,9 @@ from likecast.sources.feed import (
     reject_reason_counts,
     reject_reasons,
 )
+from likecast.functions.time import seconds_between
 from likecast.session import checkpointed
+from likecast.sources import snapshots as sn
 from likecast.sources.tables import read_table
 
 
@@ -121,3 +126,17 @@ def daily_original_reach(spark: SparkSession, base: str) -> DataFrame:
 def tag_heavy_hitters_approx(spark: SparkSession, base: str) -> DataFrame:
     return feedstats.tag_heavy_hitters(events(spark, base))
 
+
+def account_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's votes and its influence in the sharing network."""
+    return influence.account_influence(influence.vote_counts(events(spark, base)))
+
+
+def share_likes_asof(spark: SparkSession, base: str) -> DataFrame:
+    """Every timed share with the like count that the polls had last shown for its original by then."""
+    shares = share_events(spark, base).where(F.col("event_at").isNotNull()).select("line_id", "original_id", "event_at")
+    polls = sn.clean(read_table(spark, base, "post_snapshots")).select(
+        F.col("post_id").alias("original_id"), "captured_at", "snapshot_id", "likes")
+    found = last_known(checkpointed(shares), checkpointed(polls), "original_id", "event_at", ["captured_at", "snapshot_id"])
+    return found.select("line_id", "original_id", "event_at", "known.snapshot_id", "known.captured_at", "known.likes",
+                        seconds_between(F.col("known.captured_at"), F.col("event_at")).alias("age_seconds"))

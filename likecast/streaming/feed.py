@@ -41,7 +41,8 @@ def read_epochs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return None if table is None else table.select(*columns, "epoch")
 
 
-def _start(df: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
+    """Hand every micro-batch to ``handler``: until the end of the landed input if ``once``, else for ever."""
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
@@ -56,7 +57,7 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, once: bool = True)
         write_epoch(parsed.where("accepted").select(*INGEST_COLUMNS), f"{out}/posts", epoch)
         write_epoch(parsed.where(~F.col("accepted")).select(*LINE_COLUMNS), f"{out}/quarantine", epoch)
         parsed.unpersist()
-    return _start(lines, handle, checkpoint, once)
+    return start_batches(lines, handle, checkpoint, once)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame | None:
@@ -93,29 +94,28 @@ def read_unique_posts(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- hourly tag sightings
 
-def _new_events(batch: DataFrame, out: str, epoch: int) -> DataFrame:
-    """Accepted lines of a micro-batch that no earlier one held, one row per line: the copy received first.
+def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted lines of a streamed feed, each once, however late or in whatever delivery batch its copies come.
 
-    ``out/seen`` keeps the ids of all lines taken so far. A copy may come at any time and in any delivery batch, so
-    all of them are looked at, except what the same micro-batch wrote before a failure.
+    Spark keeps the ids taken so far in streaming state, on disk, so a micro-batch costs its own lines and not the
+    whole history.
     """
-    first = F.min(F.struct("received_at", "event_at", "kind", "hashtags")).alias("first")
-    lines = (parse_lines(batch).where("accepted and event_at is not null").groupBy("line_id").agg(first)
-             .select("line_id", "first.*"))
-    seen = read_epochs(batch.sparkSession, f"{out}/seen", ["line_id"])
-    return lines if seen is None else lines.join(seen.where(F.col("epoch") < epoch).select("line_id"), "line_id", "left_anti")
+    lines.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return parse_lines(lines).where("accepted").select("line_id", *columns).dropDuplicates(["line_id"])
+
+
+def _timed_lines(lines: DataFrame) -> DataFrame:
+    return distinct_lines(lines, ["received_at", "event_at", "kind", "hashtags"]).where("event_at is not null")
 
 
 def start_tag_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Per batch, partial sighting counts per (event hour, tag). Lines count once, whenever they and their copies come."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = _new_events(batch, out, epoch).persist()
-        tags = new.select(hour_start(F.col("event_at")).alias("hour"),
+        tags = batch.select(hour_start(F.col("event_at")).alias("hour"),
                           F.explode(F.array_distinct(F.transform("hashtags", fold_tag))).alias("tag"))
         write_epoch(tags.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("sightings")), f"{out}/tag_hourly", epoch)
-        write_epoch(new.select("line_id"), f"{out}/seen", epoch)
-        new.unpersist()
-    return _start(lines, handle, checkpoint, once)
+    return start_batches(_timed_lines(lines), handle, checkpoint, once)
 
 
 def read_tag_hourly(spark: SparkSession, out: str) -> DataFrame | None:
@@ -146,9 +146,8 @@ def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool
         carried = None
         if prev is not None:
             carried = prev.where(F.col("epoch") < epoch).agg(F.max("high")).first()[0]
-        new = _new_events(batch, out, epoch).persist()
-        acc = new.select("line_id", "received_at", "event_at", "kind", micros(F.col("event_at")).alias("t"))
-        acc = max_before(acc, ["received_at", "line_id"], "t", F.floor(micros(F.col("received_at")) / 60_000_000))
+        new = batch.select("line_id", "received_at", "event_at", "kind", micros(F.col("event_at")).alias("t")).persist()
+        acc = max_before(new, ["received_at", "line_id"], "t", F.floor(micros(F.col("received_at")) / 60_000_000))
         high = F.greatest(F.col("max_before"), F.lit(carried).cast("long")) if carried is not None else F.col("max_before")
         kept = acc.where(high.isNull() | (F.col("t") >= high - F.lit(delay))).persist()
         counts = kept.groupBy(F.floor(F.col("t") / MICROS_PER_HOUR).alias("h")).agg(
@@ -159,10 +158,9 @@ def start_hourly_shares(lines: DataFrame, out: str, checkpoint: str, once: bool
         if top is not None:
             write_epoch(spark.createDataFrame([(int(top),)], "high BIGINT"), f"{out}/high", epoch)
             _emit_final(spark, out, epoch, carried, top, delay)
-        write_epoch(new.select("line_id"), f"{out}/seen", epoch)
         kept.unpersist()
         new.unpersist()
-    return _start(lines, handle, checkpoint, once)
+    return start_batches(_timed_lines(lines), handle, checkpoint, once)
 
 
 def _emit_final(spark: SparkSession, out: str, epoch: int, old_high, new_high: int, delay: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from likecast.sources import snapshots as sn
-from likecast.streaming.feed import _start, read_epochs, write_epoch
+from likecast.streaming.feed import start_batches, read_epochs, write_epoch
 
 
 def start_latest(snapshots: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -18,7 +18,7 @@ def start_latest(snapshots: DataFrame, out: str, checkpoint: str, once: bool = T
         write_epoch(v.where(~F.col("valid")).drop("valid"), f"{out}/quarantine", epoch)
         write_epoch(sn.latest(sn.clean(batch)), f"{out}/latest", epoch)
         v.unpersist()
-    return _start(snapshots, handle, checkpoint, once)
+    return start_batches(snapshots, handle, checkpoint, once)
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame | None:
