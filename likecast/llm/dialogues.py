@@ -11,8 +11,9 @@ END = "<|end|>\n"
 
 
 def _header(speaker: Column, assistant: Column) -> Column:
+    name = F.replace(F.replace(speaker, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
     return (F.when(speaker == assistant, F.lit("<|assistant|>\n")).when(speaker == SYSTEM, F.lit("<|system|>\n"))
-            .otherwise(F.concat(F.lit("<|user name="), speaker, F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), name, F.lit("|>\n"))))
 
 
 def rotated_dialogues(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -27,7 +28,8 @@ def rotated_dialogues(turns: DataFrame, conversation: str = "conv_id", turn: str
     Turns are ordered by number, then speaker and text; a turn without a number comes first, in part -1. Rows that
     repeat another count once. A null speaker is named ``unknown``, a null text is empty, and turns without a
     conversation id form one dialogue. A dialogue with only system turns, or an empty table, gives no rows. The
-    opening ``<|`` of a marker inside a text is written ``< |``, so a text cannot pose as another speaker.
+    opening ``<|`` of a marker inside a text or a name is written ``< |``, and the closing ``|>`` inside a name ``| >``,
+    so neither can pose as another speaker.
     """
     rows = turns.select(F.col(conversation).alias("id"), F.col(turn).alias("at"),
                         F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),

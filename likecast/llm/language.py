@@ -141,7 +141,7 @@ def detect(text: Column | str, model: LanguageModel) -> Column:
             best, share = [], []
             for content in batch:
                 total = None
-                if learned.languages and LETTERS.search(content.decode("utf-8", "replace")):
+                if learned.languages and any(map(str.isalpha, content.decode("utf-8", "replace"))):
                     found = content.split()
                     rows = np.fromiter(map(tokens.__getitem__, found), np.int64, len(found))
                     total = tokens.table[rows].sum(0, dtype=np.float64)

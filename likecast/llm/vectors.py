@@ -90,6 +90,8 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
     null or non-finite components, link with nothing. Rows that repeat a key count as one vector; rows with a null
     key count as one that links with nothing.
 
+    Equal vectors of a group become one point with the number of its copies, so a very common vector costs no more
+    than any other.
     On unit vectors a cosine is a distance. Vectors are sorted by group and grid cells of that size, and cut into
     blocks with the box that bounds them. Blocks meet when they share or neighbour a cell of the first direction
     and their boxes are near enough. A pair of blocks gives a row per linked vector, not per link.
@@ -98,7 +100,8 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
     rows = checkpointed(table.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(group).cast("string").alias("grp"))
                         .dropDuplicates(["id"]))
     fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(F.col("id").isNotNull() & F.col("grp").isNotNull() & fine)
+    named = rows.where(F.col("id").isNotNull() & F.col("grp").isNotNull() & fine)
+    usable = checkpointed(named.groupBy("grp", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     axes = principal_directions(usable, sample_rows, directions)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +109,7 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
             for width, part in frame.groupby(frame["vector"].map(len)):
                 unit = _unit(part["vector"].tolist(), width)
                 at = _project(unit, axes, directions)
-                yield pd.DataFrame({"id": part["id"], "grp": part["grp"], "width": width,
+                yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "grp": part["grp"], "width": width,
                                     "cells": np.floor(at / reach).astype(np.int32).tolist(), "at": at.tolist(),
                                     "unit": [u.tobytes() for u in unit]})
 
@@ -119,17 +122,19 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
                     yield pd.DataFrame({"block": [int(block["id"].iloc[0])], "grp": grp, "width": width,
                                         "low": [at.min(0).tolist()], "high": [at.max(0).tolist()],
                                         "ids": [block["id"].to_numpy(np.int64).tobytes()],
+                                        "copies": [block["copies"].to_numpy(np.int64).tobytes()],
                                         "vectors": [b"".join(block["unit"])]})
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             met = []
-            for ids_a, vectors_a, ids_b, vectors_b, width, same in frame.itertuples(index=False):
+            for ids_a, copies_a, vectors_a, ids_b, copies_b, vectors_b, width, same in frame.itertuples(index=False):
                 a, b = (np.frombuffer(v, np.float64).reshape(-1, width) for v in (vectors_a, vectors_b))
-                ids, found = np.frombuffer(ids_a if same else ids_a + ids_b, np.int64), []
+                ids, copies = (np.frombuffer(x if same else x + y, np.int64) for x, y in ((ids_a, ids_b), (copies_a, copies_b)))
+                found = []
                 _join(a, b, same, cosine, reach, (0, 0 if same else len(a)), found)
                 x, y = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
-                links = np.bincount(x, minlength=len(ids)) + np.bincount(y, minlength=len(ids))
+                links = (np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))).astype(np.int64)
                 linked = links > 0
                 met.append((ids[linked], links[linked], _lowest(len(ids), x, y, ids)[linked]))
             if met:
@@ -137,9 +142,10 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
                 yield every.groupby(["id", "low"], as_index=False)["links"].sum()
 
     order = ["grp", "width", "cells", "id"]
-    placed = usable.mapInPandas(place, "id long, grp string, width int, cells array<int>, at array<double>, unit binary")
+    placed = usable.mapInPandas(place, "id long, copies long, grp string, width int, cells array<int>, at array<double>, unit binary")
     blocks = checkpointed(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        cut, "block long, grp string, width int, low array<double>, high array<double>, ids binary, vectors binary"))
+        cut, "block long, grp string, width int, low array<double>, high array<double>, ids binary, copies binary, "
+             "vectors binary"))
     boxes = blocks.select("block", "grp", "width", "low", "high")
     cell = lambda side: F.floor(F.col(side)[0] / reach)
     left = boxes.select("grp", "width", F.col("block").alias("a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"),
@@ -150,15 +156,19 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
                       lambda x, y: F.greatest(x, y, F.lit(0.0)))
     near = F.aggregate(gaps, F.lit(0.0), lambda total, g: total + g * g) <= reach * reach
     pairs = left.join(right, ["grp", "width", "cell"]).where("a <= b").where(near).select("a", "b").distinct()
-    side = lambda name, *more: blocks.select(*more, F.col("block").alias(name), F.col("ids").alias(f"ids_{name}"), F.col("vectors").alias(f"vectors_{name}"))
+    side = lambda name, *more: blocks.select(*more, F.col("block").alias(name), F.col("ids").alias(f"ids_{name}"),
+                                              F.col("copies").alias(f"copies_{name}"), F.col("vectors").alias(f"vectors_{name}"))
     tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a skewed join may be split into very many
     met = checkpointed(pairs.join(side("a", "width"), "a").join(side("b"), "b")
-                       .select("ids_a", "vectors_a", "ids_b", "vectors_b", "width", (F.col("a") == F.col("b")).alias("same"))
+                       .select("ids_a", "copies_a", "vectors_a", "ids_b", "copies_b", "vectors_b", "width", (F.col("a") == F.col("b")).alias("same"))
                        .coalesce(tasks)
                        .mapInPandas(compare, "id long, links long, low long"))
     counts = met.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(met, "id", "low").withColumnRenamed("node", "id")
-    return (rows.select("id").join(counts, "id", "left").join(parts, "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"),
-                    F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept")))
+    points = checkpointed(usable.join(counts, "id", "left").join(parts, "id", "left").select(
+        "grp", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
+    linked = named.join(points, ["grp", "vector"]).select("id", "links", "component")
+    component = F.coalesce("component", "id")
+    return (rows.select("id").join(linked, "id", "left")
+            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+                    F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))

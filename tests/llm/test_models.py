@@ -90,7 +90,7 @@ def test_languages_of_held_out_texts(spark):
 
 def test_texts_without_letters_are_undetermined(spark):
     docs = spark.createDataFrame([(1, "abc def", "aa"), (2, "xyz", "bb")], "doc_id long, text string, lang string")
-    odd = spark.createDataFrame([(None,), ("",), ("12 34 !?",), ("a",), ("abc " * 200_000,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 34 !? ½ ² ①",), ("a ½",), ("abc " * 200_000,)], "text string")
     got = [r[0] for r in odd.select(language.detect("text", language.fit_language_model(docs))).collect()]
     assert [g.lang for g in got] == ["und", "und", "und", "aa", "aa"]
     untrained = odd.select(language.detect("text", language.fit_language_model(docs.limit(0)))).collect()

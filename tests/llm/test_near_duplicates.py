@@ -100,6 +100,7 @@ def test_vectors_against_all_pairs(spark):
         rows += [(label, (c + draw.normal(size=16) * 0.07).tolist()) for c in np.repeat(centres, 15, 0)]
     rows += [(0, rows[0][1]), (0, [x * 1e200 for x in rows[0][1]]), (1, rows[0][1]), (None, rows[0][1]), (0, None), (0, []),
              (0, [0.0] * 16), (0, [None] + rows[0][1][1:]), (0, [float("nan")] * 16), (0, [float("inf")] * 16), (0, rows[0][1][:8])]
+    rows += [(0, rows[5][1])] * 100  # one very common vector
     order = draw.permutation(len(rows)).tolist()
     table = [(i, rows[at][0], rows[at][1], "x") for i, at in enumerate(order)]
 

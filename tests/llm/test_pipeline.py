@@ -36,6 +36,19 @@ def test_every_stage_takes_effect(spark, base):
     assert mixed <= single and packed == mixed
 
 
+def test_unclear_languages_go_and_clear_ones_are_named(spark):
+    draw = random.Random(3)
+    first, second = (["".join(draw.choices(letters, k=6)) for _ in range(50)] for letters in ("abcdefg", "stuvwxyz"))
+    made = lambda words: " ".join(draw.choices(words, k=40))
+    rows = [(i, made([first, second][i % 2]), ["aa", "bb"][i % 2]) for i in range(60)]
+    rows += [(100, made(first), None), (101, made(second), "aa"), (102, "これは 別の 言語 です", "aa"), (103, "h i j k", "bb")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, found string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    assert got == {i: ["aa", "bb"][i % 2] for i in range(60)} | {100: "aa", 101: "bb"}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     draw = random.Random(2)
     a, b, c, d = (" ".join(f"word{draw.randrange(10_000)}" for _ in range(60)) for _ in range(4))
