@@ -10,18 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likecast.llm import grades, jobs, language, mixing, packing, simhash
+from likecast.llm.words import keep_batches_small
 from likecast.session import checkpointed, new_run_dir
 from likecast.sources.tables import read_table
 
 
+#: A document stays if its likeliest language has at least this share of the probability.
+SURE_LANGUAGE = 0.9
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go, null texts included."""
+    """Documents whose language is clear, with ``lang`` set to it, so later stages don't depend on given labels.
+
+    Texts that fit no learned language better than the others go, such as those in another script, and so do texts
+    without any letter, null texts included. Without any labelled document no language is known and none stays.
+    """
+    keep_batches_small(spark)
     model = language.fit_language_model(docs)
-    return docs.where(language.detect("text", model)["lang"] != language.UNDETERMINED)
+    found = docs.select(F.struct("*").alias("row"), language.detect("text", model).alias("found"))
+    sure = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= SURE_LANGUAGE)
+    return found.where(sure).select(*[F.col("found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that are more likely than not to get the top grade: good quality and not toxic."""
+    keep_batches_small(spark)
     model = grades.fit_grades(docs, jobs.quality_ratings(spark, base))
     return docs.where(grades.rate("text", model)["top"] >= 0.5)
 
@@ -32,6 +45,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     Rows are told apart by a hash of all their columns, so an id may repeat or be missing. Of rows that are equal
     in every column, one stays.
     """
+    keep_batches_small(spark)
     marked = docs.withColumn("_row", F.xxhash64(*docs.columns))
     groups = simhash.near_duplicates(marked, key="_row").select("_row", "component_id").distinct()
     rows = checkpointed(marked.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "_row"))
@@ -51,8 +65,9 @@ def target_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token pieces with their place in the training sequences."""
+    keep_batches_small(spark)
     pieces = packing.token_pieces(docs, jobs.tokenizer_file())
-    return packing.pack(pieces, ["doc_id", "start"], packing.group_count(docs))
+    return packing.pack(pieces, ["doc_id", "start"], packing.group_count(docs, group_chars=4_000_000))
 
 
 STAGES = [
