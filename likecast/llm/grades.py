@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from likecast.llm.words import text_bytes
 
 PIECES = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
-TOKENS_KEPT = 400_000
+TOKENS_KEPT = 200_000
 
 
 @dataclass

@@ -17,7 +17,7 @@ from likecast.llm.words import text_bytes
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-TABLE_CELLS = 2_000_000
+TABLE_CELLS = 1_000_000
 
 
 @dataclass

@@ -41,7 +41,7 @@ def test_unclear_languages_go_and_clear_ones_are_named(spark):
     first, second = (["".join(draw.choices(letters, k=6)) for _ in range(50)] for letters in ("abcdefg", "stuvwxyz"))
     made = lambda words: " ".join(draw.choices(words, k=40))
     rows = [(i, made([first, second][i % 2]), ["aa", "bb"][i % 2]) for i in range(60)]
-    rows += [(100, made(first), None), (101, made(second), "aa"), (102, "これは 別の 言語 です", "aa"), (103, "h i j k", "bb")]
+    rows += [(100, made(first), None), (101, made(second), "aa"), (102, "これは 別の 言語 です", None), (103, "h i j k", None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, found string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
