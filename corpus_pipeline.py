@@ -27,7 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     """
     keep_batches_small(spark)
     model = language.fit_language_model(docs)
-    found = docs.select(F.struct("*").alias("row"), language.detect("text", model).alias("found"))
+    # The one-element explode keeps the filter from running the detection a second time.
+    found = docs.select(F.struct("*").alias("row"), F.explode(F.array(language.detect("text", model))).alias("found"))
     sure = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= SURE_LANGUAGE)
     return found.where(sure).select(*[F.col("found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
