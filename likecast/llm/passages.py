@@ -157,7 +157,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 owners, places = np.unique(doc[starts[part]], return_inverse=True)
                 text = (b" " + BREAK + b" ").join([strings[i] for i in part])
                 found.append((bucket[part[0]], ids[owners].tobytes(), marks[owners].tobytes(), pack_numbers(places, at[part]),
-                              zstandard.compress(text, 1)))
+                              zstandard.compress(text, 5)))
             known = np.flatnonzero(seen)
             if len(known):
                 first, ends = _joined(starts[known], stops[known] - starts[known], np.append(True, np.diff(doc[starts[known]]) > 0))
