@@ -81,13 +81,13 @@ def _descend(rows: np.ndarray, ids: np.ndarray, values: np.ndarray, grades: np.n
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, text: str = "text", grade: str = "grade", key: str = "doc_id",
-               rows: int = 8000, bits: int = 18, seen_in: int = 20, steps: int = 200, rate: float = 1.0,
+               rows: int = 8000, bits: int = 18, seen_share: float = 0.0025, steps: int = 200, rate: float = 1.0,
                decay: float = 1e-6) -> GradeModel:
     """Learn from the documents of at most ``rows`` ratings, those with the smallest hash of their key.
 
     ``ratings`` holds a ``key`` and a whole-number ``grade`` from 0. Tasks turn the sampled texts into hashed
-    features; the fit runs on those. Features in fewer than ``seen_in`` sampled documents (or a tenth of a small
-    sample) get no weight. Ratings with a null key or grade, or without a document, are not used; a null text is
+    features; the fit runs on those. Features in less than ``seen_share`` of the sampled documents get no weight.
+    Repeated rows count again, and very long texts are read whole. Ratings with a null key or grade, or without a document, are not used; a null text is
     empty. Without usable ratings, or with a single grade, every document gets the top grade that was seen.
     """
     def featurise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +107,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, text: str = "text", grade: s
     found = [np.frombuffer(r["ids"], np.int32) for r in sample]
     index = np.repeat(np.arange(len(found)), [len(x) for x in found])
     ids, values = np.concatenate(found), np.concatenate([np.frombuffer(r["values"], np.float32) for r in sample])
-    common = np.bincount(ids, minlength=1 << bits)[ids] >= min(seen_in, max(1, len(sample) // 10))
+    common = np.bincount(ids, minlength=1 << bits)[ids] >= seen_share * len(sample)
     weights, thresholds = _descend(index[common], ids[common], values[common], np.array([r["grade"] for r in sample]),
                                    top, bits, steps, rate, decay)
     return GradeModel(weights.astype(np.float32), thresholds, bits)

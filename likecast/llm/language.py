@@ -63,14 +63,14 @@ def _count_strings(longest: int):
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                       docs_per_language: int = 1500, words_kept: int = 60_000, grams_kept: int = 60_000,
-                       longest: int = 5) -> LanguageModel:
+                       docs_per_language: int = 1500, word_seen: int = 5, gram_seen: int = 10, longest: int = 5) -> LanguageModel:
     """Learn word and n-gram frequencies from about ``docs_per_language`` labelled documents per language.
 
     The documents are drawn by a hash of their key, so every language, however rare, is learned from as many
-    documents as it has up to that bound. The model holds the ``words_kept`` most frequent words and the
-    ``grams_kept`` most frequent n-grams of up to ``longest`` characters; other words back off. Rows with a
-    null text or language are not used; without usable rows the model knows no language.
+    documents as it has up to that bound. The model knows the words that
+    occur at least ``word_seen`` times in them and the n-grams of up to ``longest`` characters that occur at least
+    ``gram_seen`` times; other words back off. Repeated rows count again. Rows with a null text or language are not
+    used; without usable rows the model knows no language.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()
@@ -85,8 +85,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
               .groupBy("size", "string", "lang").agg(F.sum("n").alias("n"))
               .groupBy("size", "string").agg(F.sum("n").alias("total"),
                                              F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")))
-    top = counts.where("size = 0").orderBy(F.desc("total"), "string").limit(words_kept).unionByName(
-        counts.where("size > 0").orderBy(F.desc("total"), "string").limit(grams_kept)).collect()
+    top = counts.where(F.col("total") >= F.when(F.col("size") == 0, word_seen).otherwise(gram_seen)).collect()
     known = {r["string"]: i for i, r in enumerate(top) if r["size"] == 0}
     grams = {r["string"]: i for i, r in enumerate(top) if r["size"] > 0}
     sizes_of = np.array([r["size"] for r in top])
@@ -129,7 +128,7 @@ class _Tokens(dict):
 def detect(text: Column | str, model: LanguageModel) -> Column:
     """STRUCT<lang, score> of a whole text: the likeliest learned language and its share of the probability.
 
-    A null text, a text without any letter, or a model without languages gives ``und`` with score 0.
+    Of languages that tie, the first by name counts. A null text, a text without any letter, or a model without languages gives ``und`` with score 0.
     """
     # Plain values, as executors have no copy of the class; the kept words and n-grams bound their size.
     shared = SparkSession.active().sparkContext.broadcast(vars(model))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likecast.llm.components import connected_components
-from likecast.session import checkpointed
+from likecast.session import checkpointed, stored
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a an and are for in is of on that the this to was with "
@@ -19,7 +19,7 @@ ANCHORS = ("a an and are for in is of on that the this to was with "
 
 
 def signatures(text: Column | str, chain: int = 2, anchors: list[str] = ANCHORS) -> Column:
-    """The sorted set of a whole text's spot signatures, as an ARRAY<INT> of hashes.
+    """The sorted set of a whole text's spot signatures, as an ARRAY<BIGINT> of hashes.
 
     Words are runs of letters and digits in lower case. A signature is an anchor with the next ``chain`` words
     that are no anchors themselves, however far they are. A text without any signature, such as a very short one, has
@@ -33,14 +33,14 @@ def signatures(text: Column | str, chain: int = 2, anchors: list[str] = ANCHORS)
         def ending(first: Column, i: Column) -> Column:
             before = F.coalesce(F.get(content, i - 1)["at"], F.lit(-1))
             following = F.slice(content, i + 1, chain)["word"]
-            return F.transform(F.slice(words, before + 2, first["at"] - before - 1), lambda anchor: F.hash(anchor, following))
+            return F.transform(F.slice(words, before + 2, first["at"] - before - 1), lambda anchor: F.xxhash64(anchor, following))
         return F.flatten(F.transform(F.slice(content, 1, F.greatest(F.size(content) - chain + 1, F.lit(0))), ending))
 
     placed = lambda words: F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("at")))
     hashed = _once(F.split(plain, " "), lambda words: _once(
         F.filter(placed(words), lambda w: ~w["word"].isin(anchors)), lambda content: spots(words, content)))
     hashed = F.array_sort(F.array_distinct(hashed))
-    return _once(hashed, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(plain))))
+    return _once(hashed, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(plain))))
 
 
 def _once(value: Column, use) -> Column:
@@ -49,8 +49,8 @@ def _once(value: Column, use) -> Column:
 
 
 def fingerprint(found: Column | str) -> Column:
-    """Signatures as a string of eight hexadecimal digits each; equal texts have equal strings."""
-    return F.array_join(F.transform(found, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """Signatures as a string of sixteen hexadecimal digits each; equal texts have equal strings."""
+    return F.array_join(F.transform(found, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def likeness(a: Column | str, b: Column | str, least: float = 0.0) -> Column:
@@ -61,28 +61,83 @@ def likeness(a: Column | str, b: Column | str, least: float = 0.0) -> Column:
         shared / (sizes - shared))
 
 
+def set_name(found: Column | str) -> Column:
+    """A 128-bit name of a signature set, as a STRUCT of two hashes; equal sets have equal names."""
+    return F.struct(F.xxhash64(found).alias("a"), F.xxhash64(F.lit(1), found).alias("b"))
+
+
+def _lookups(sets: DataFrame, least: float) -> DataFrame:
+    """(node, size, at, spot, partition, home): the signatures by which every set is looked up.
+
+    A set's signatures are ordered from the rarest. Two similar sets share one among the first few of both, so only
+    these are looked up, and of these only the ones that another set has too. ``at`` is the place in that order.
+    Sets are partitioned by size, so that similar ones are in the same partition or in neighbouring ones; each is
+    also a guest (not ``home``) in the partition above its own.
+    """
+    spread = sets.select("node", F.size("found").alias("size"), F.explode("found").alias("spot"))
+    shared = (spread.join(spread.groupBy("spot").count().where("count > 1"), "spot").groupBy("node", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("count", "spot"))).alias("shared")))
+    alone, size = F.col("size") - F.size("shared"), F.col("size")
+    looked_up = F.greatest(size - F.ceil(size * least - 1e-9).cast("int") + 1 - alone, F.lit(0))
+    # A little more than the ratio of similar sizes, so that rounding never parts them by two partitions.
+    step = math.log(1 / least) * 1.0001 if least < 1 else 1.0
+    partition = F.floor(F.log(size.cast("double")) / step)
+    return (shared.select("node", "size", alone.alias("alone"), partition.alias("own"),
+                          F.posexplode(F.slice("shared", F.lit(1), looked_up)).alias("place", "entry"))
+            .select("node", "size", (F.col("alone") + F.col("place")).alias("at"), "entry.spot", F.inline(F.array(
+                F.struct(F.col("own").alias("partition"), F.lit(True).alias("home")),
+                F.struct((F.col("own") + 1).alias("partition"), F.lit(False).alias("home"))))))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(a, b): those ``pairs`` of looked-up sets that are at least ``least`` alike.
+
+    Sizes and places rule out most of the others; the sets themselves are fetched once per pair that is left.
+    """
+    size, other = F.col("size"), F.col("other.size")
+    rest = F.least(size - F.col("at"), other - F.col("other.at"))
+    close = (F.least(size, other) >= least * F.greatest(size, other) - 1e-9) & (
+        rest >= (size + other) * least / (1 + least) - 1e-9)
+    found = (pairs.where(F.col("node") != F.col("other.node")).where(close)
+             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+    one, two = (sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}")) for x in "ab")
+    return checkpointed(found.join(one, "a").join(two, "b").where(likeness("found_a", "found_b", least) >= least).select("a", "b"))
+
+
+def linked_sets(signed: DataFrame, least: float = 0.8) -> DataFrame:
+    """(name, component_id) for every different signature set in ``signed``, which has ``id`` and ``found``.
+
+    Sets link when they are at least ``least`` alike; ``component_id`` is the smallest id reachable over links.
+    Sets that meet at a signature are first compared with one of them only. Then those that this didn't join to it
+    are compared with all others there, so a large group of copies costs no comparison of all its pairs.
+    """
+    sets = stored(signed.groupBy(set_name("found").alias("name")).agg(F.min("id").alias("first"), F.any_value("found").alias("found"))
+                  .withColumn("node", F.monotonically_increasing_id()), "spot_sets")
+    lookups, meeting = stored(_lookups(sets, least), "spot_lookups"), ["spot", "partition"]
+    heads = lookups.where("home").groupBy(*meeting).agg(F.min(F.struct("node", "size", "at")).alias("other"))
+    links = _similar(lookups.join(heads, meeting), sets, least)
+
+    parts = connected_components(links, "a", "b").withColumnRenamed("component", "part")
+    placed = checkpointed(lookups.join(parts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+                          .select(*lookups.columns, F.coalesce("part", "node").alias("part")))
+    heads = placed.where("home").groupBy(*meeting).agg(F.min(F.struct("node", "part"))["part"].alias("head_part"))
+    apart = placed.join(heads, meeting).where("part != head_part").drop("head_part")
+    others = placed.select(*meeting, F.struct("node", "size", "at", "home", "part").alias("other"))
+    crossing = apart.join(others, meeting).where("part != other.part and (home or other.home)")
+    links = links.unionByName(_similar(crossing, sets, least))
+
+    whole = sets.select("name", "first", "node").join(
+        connected_components(links, "a", "b").withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+    whole = checkpointed(whole.select("name", "first", F.coalesce("component", "node").alias("part")))
+    return whole.join(whole.groupBy("part").agg(F.min("first").alias("component_id")), "part").select("name", "component_id")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """(key, component_id) for every row: documents link when their signature sets are at least ``least`` alike.
 
-    Equal sets are compared once. Sets are partitioned by size, so that only neighbouring partitions can hold
-    similar ones. Each set is looked up by its rarest signatures: two sets that share none of these cannot be
-    similar enough. ``component_id`` is the smallest key reachable over links. Null texts are empty and link with
-    each other; repeated keys keep their rows.
+    ``component_id`` is the smallest key reachable over links. Null texts are empty and link with each other;
+    repeated keys keep their rows, and very long texts are compared whole. No documents give no rows.
     """
-    sets = checkpointed(docs.select(F.col(key).alias("id"), signatures(text).alias("found")))
-    groups = checkpointed(sets.groupBy("found").agg(F.min("id").alias("first")))
-    spread = groups.select("first", F.explode("found").alias("spot"))
-    ranked = (spread.join(spread.groupBy("spot").count(), "spot").groupBy("first")
-              .agg(F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"].alias("found")))
-    step = math.log(1 / least) if least < 1 else 1.0
-    size = F.size("found")
-    probes = checkpointed(ranked.withColumn("partition", F.floor(F.log(size.cast("double")) / step))
-                          .withColumn("spot", F.explode(F.slice("found", 1, F.greatest(
-                              F.lit(1), size - F.ceil(size * least - 1e-9).cast("int") + 1)))))
-    other = probes.select(F.col("first").alias("other"), F.col("found").alias("theirs"), "spot",
-                          F.explode(F.array(F.col("partition"), F.col("partition") + 1)).alias("partition"))
-    links = (probes.join(other, ["spot", "partition"]).where("first != other")
-             .where(likeness("found", "theirs", least) >= least).select("first", "other").distinct())
-    parts = checkpointed(groups.join(connected_components(links, "first", "other"), F.col("first") == F.col("node"), "left")
-                         .select("found", F.coalesce("component", "first").alias("component_id")))
-    return sets.join(parts, "found", "left").select(F.col("id").alias(key), "component_id")
+    signed = docs.select(F.col(key).alias("id"), signatures(text).alias("found"))
+    return (signed.select("id", set_name("found").alias("name")).join(linked_sets(signed, least), "name", "left")
+            .select(F.col("id").alias(key), "component_id"))
