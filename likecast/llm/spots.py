@@ -89,15 +89,19 @@ def _lookups(sets: DataFrame, least: float) -> DataFrame:
                 F.struct((F.col("own") + 1).alias("partition"), F.lit(False).alias("home"))))))
 
 
+def _may_link(least: float) -> Column:
+    """Whether the places of a shared signature leave room for enough others, if it is the first that two sets share."""
+    rest = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+    return rest >= (F.col("size") + F.col("other.size")) * least / (1 + least) - 1e-9
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """(a, b): those ``pairs`` of looked-up sets that are at least ``least`` alike.
 
-    Sizes and places rule out most of the others; the sets themselves are fetched once per pair that is left.
+    Sizes rule out many of the others; the sets themselves are fetched once per pair that is left.
     """
     size, other = F.col("size"), F.col("other.size")
-    rest = F.least(size - F.col("at"), other - F.col("other.at"))
-    close = (F.least(size, other) >= least * F.greatest(size, other) - 1e-9) & (
-        rest >= (size + other) * least / (1 + least) - 1e-9)
+    close = F.least(size, other) >= least * F.greatest(size, other) - 1e-9
     found = (pairs.where(F.col("node") != F.col("other.node")).where(close)
              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
     one, two = (sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}")) for x in "ab")
@@ -109,7 +113,7 @@ def linked_sets(signed: DataFrame, least: float = 0.8) -> DataFrame:
 
     Sets link when they are at least ``least`` alike; ``component_id`` is the smallest id reachable over links.
     Sets that meet at a signature are first compared with one of them only. Then those that this didn't join to it
-    are compared with all others there, so a large group of copies costs no comparison of all its pairs.
+    are compared with all others there. A group of copies none of which is that one is still compared pair by pair.
     """
     sets = stored(signed.groupBy(set_name("found").alias("name")).agg(F.min("id").alias("first"), F.any_value("found").alias("found"))
                   .withColumn("node", F.monotonically_increasing_id()), "spot_sets")
@@ -123,7 +127,7 @@ def linked_sets(signed: DataFrame, least: float = 0.8) -> DataFrame:
     heads = placed.where("home").groupBy(*meeting).agg(F.min(F.struct("node", "part"))["part"].alias("head_part"))
     apart = placed.join(heads, meeting).where("part != head_part").drop("head_part")
     others = placed.select(*meeting, F.struct("node", "size", "at", "home", "part").alias("other"))
-    crossing = apart.join(others, meeting).where("part != other.part and (home or other.home)")
+    crossing = apart.join(others, meeting).where("part != other.part and (home or other.home)").where(_may_link(least))
     links = links.unionByName(_similar(crossing, sets, least))
 
     whole = sets.select("name", "first", "node").join(
