@@ -4,6 +4,7 @@ follows it. Running text has many anchors, while menus, tables and other page fu
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,26 @@ def set_name(found: Column | str) -> Column:
     return F.struct(F.xxhash64(found).alias("a"), F.xxhash64(F.lit(1), found).alias("b"))
 
 
+#: Sets are compared where they have a looked-up signature and a partition in common.
+MEETING = ["spot", "partition"]
+#: A set's sketch has this many words of 64 bits.
+SKETCH_WORDS = 4
+
+
+def _sketch(found: Column) -> Column:
+    """An ARRAY<BIGINT> of bits, each set if an odd number of signatures fall on it.
+
+    Two sketches differ in no more bits than the sets differ in signatures.
+    """
+    def word(i: int) -> Column:
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(found, F.lit(0).cast("long"), lambda bits, h: F.when(
+            F.pmod(F.shiftright(h, 6), F.lit(SKETCH_WORDS)) == i, bits.bitwiseXOR(bit(h))).otherwise(bits))
+    return F.array(*map(word, range(SKETCH_WORDS)))
+
+
 def _lookups(sets: DataFrame, least: float) -> DataFrame:
-    """(node, size, at, spot, partition, home): the signatures by which every set is looked up.
+    """(node, size, sketch, at, spot, partition, home): the signatures by which every set is looked up.
 
     A set's signatures are ordered from the rarest. Two similar sets share one among the first few of both, so only
     these are looked up, and of these only the ones that another set has too. ``at`` is the place in that order.
@@ -76,63 +95,72 @@ def _lookups(sets: DataFrame, least: float) -> DataFrame:
     """
     spread = sets.select("node", F.size("found").alias("size"), F.explode("found").alias("spot"))
     shared = (spread.join(spread.groupBy("spot").count().where("count > 1"), "spot").groupBy("node", "size")
-              .agg(F.array_sort(F.collect_list(F.struct("count", "spot"))).alias("shared")))
+              .agg(F.array_sort(F.collect_list(F.struct("count", "spot"))).alias("shared"))
+              .join(sets.select("node", _sketch(F.col("found")).alias("sketch")), "node"))
     alone, size = F.col("size") - F.size("shared"), F.col("size")
     looked_up = F.greatest(size - F.ceil(size * least - 1e-9).cast("int") + 1 - alone, F.lit(0))
     # A little more than the ratio of similar sizes, so that rounding never parts them by two partitions.
     step = math.log(1 / least) * 1.0001 if least < 1 else 1.0
     partition = F.floor(F.log(size.cast("double")) / step)
-    return (shared.select("node", "size", alone.alias("alone"), partition.alias("own"),
+    return (shared.select("node", "size", "sketch", alone.alias("alone"), partition.alias("own"),
                           F.posexplode(F.slice("shared", F.lit(1), looked_up)).alias("place", "entry"))
-            .select("node", "size", (F.col("alone") + F.col("place")).alias("at"), "entry.spot", F.inline(F.array(
+            .select("node", "size", "sketch", (F.col("alone") + F.col("place")).alias("at"), "entry.spot", F.inline(F.array(
                 F.struct(F.col("own").alias("partition"), F.lit(True).alias("home")),
                 F.struct((F.col("own") + 1).alias("partition"), F.lit(False).alias("home"))))))
 
 
 def _may_link(least: float) -> Column:
-    """Whether the places of a shared signature leave room for enough others, if it is the first that two sets share."""
-    rest = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
-    return rest >= (F.col("size") + F.col("other.size")) * least / (1 + least) - 1e-9
+    """Whether two sets that meet can be ``least`` alike, by their sizes, their sketches, and the places of the
+    signature where they meet, if it is the first that both have."""
+    size, other = F.col("size"), F.col("other.size")
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other.sketch")[i])) for i in range(SKETCH_WORDS))
+    rest = F.least(size - F.col("at"), other - F.col("other.at"))
+    shared = (size + other) * least / (1 + least) - 1e-9
+    return (rest >= shared) & (size + other - differing >= 2 * shared)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """(a, b): those ``pairs`` of looked-up sets that are at least ``least`` alike.
+def _similar(lookups: DataFrame, others: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(a, b): the sets in ``lookups`` and ``others`` that meet, are in different parts and are ``least`` alike.
 
-    Sizes rule out many of the others; the sets themselves are fetched once per pair that is left.
+    The sets themselves are fetched once per pair that sizes and sketches leave.
     """
-    size, other = F.col("size"), F.col("other.size")
-    close = F.least(size, other) >= least * F.greatest(size, other) - 1e-9
-    found = (pairs.where(F.col("node") != F.col("other.node")).where(close)
+    others = others.select(*MEETING, F.struct("node", "size", "sketch", "at", "home", "part").alias("other"))
+    found = (lookups.join(others, MEETING).where("part != other.part and (home or other.home)").where(_may_link(least))
              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
     one, two = (sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}")) for x in "ab")
     return checkpointed(found.join(one, "a").join(two, "b").where(likeness("found_a", "found_b", least) >= least).select("a", "b"))
 
 
-def linked_sets(signed: DataFrame, least: float = 0.8) -> DataFrame:
+def _parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with ``part``, the smallest node that each reaches over ``links``."""
+    parts = connected_components(links, "a", "b").select(F.col("node").alias("_node"), "component")
+    return checkpointed(nodes.join(parts, F.col("node") == F.col("_node"), "left")
+                        .select(*nodes.columns, F.coalesce("component", "node").alias("part")))
+
+
+def linked_sets(signed: DataFrame, least: float = 0.8, pivots: int = 32, turns: int = 2) -> DataFrame:
     """(name, component_id) for every different signature set in ``signed``, which has ``id`` and ``found``.
 
     Sets link when they are at least ``least`` alike; ``component_id`` is the smallest id reachable over links.
-    Sets that meet at a signature are first compared with one of them only. Then those that this didn't join to it
-    are compared with all others there. A group of copies none of which is that one is still compared pair by pair.
+    Sets that meet at a signature are first compared with up to ``pivots`` of them, in each of ``turns`` turns with
+    others. That joins nearly all of a large group of near copies at a cost that grows with its size. The last pass
+    compares every two sets that still are in different parts, so no component is missed.
     """
     sets = stored(signed.groupBy(set_name("found").alias("name")).agg(F.min("id").alias("first"), F.any_value("found").alias("found"))
                   .withColumn("node", F.monotonically_increasing_id()), "spot_sets")
-    lookups, meeting = stored(_lookups(sets, least), "spot_lookups"), ["spot", "partition"]
-    heads = lookups.where("home").groupBy(*meeting).agg(F.min(F.struct("node", "size", "at")).alias("other"))
-    links = _similar(lookups.join(heads, meeting), sets, least)
-
-    parts = connected_components(links, "a", "b").withColumnRenamed("component", "part")
-    placed = checkpointed(lookups.join(parts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-                          .select(*lookups.columns, F.coalesce("part", "node").alias("part")))
-    heads = placed.where("home").groupBy(*meeting).agg(F.min(F.struct("node", "part"))["part"].alias("head_part"))
-    apart = placed.join(heads, meeting).where("part != head_part").drop("head_part")
-    others = placed.select(*meeting, F.struct("node", "size", "at", "home", "part").alias("other"))
-    crossing = apart.join(others, meeting).where("part != other.part and (home or other.home)").where(_may_link(least))
-    links = links.unionByName(_similar(crossing, sets, least))
-
-    whole = sets.select("name", "first", "node").join(
-        connected_components(links, "a", "b").withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    whole = checkpointed(whole.select("name", "first", F.coalesce("component", "node").alias("part")))
+    lookups = stored(_lookups(sets, least), "spot_lookups")
+    links, placed = [], lookups.withColumn("part", F.col("node"))
+    for turn in range(turns):
+        order = F.xxhash64("node", F.lit(turn))
+        chosen = (placed.where("home").groupBy(*MEETING, F.pmod(order, F.lit(pivots)))
+                  .agg(F.min_by(F.struct(*[c for c in placed.columns if c not in MEETING]), order).alias("pivot")).select(*MEETING, "pivot.*"))
+        links.append(_similar(placed, chosen, sets, least))
+        placed = _parts(lookups, reduce(DataFrame.union, links))
+
+    heads = placed.where("home").groupBy(*MEETING).agg(F.min("part").alias("head_part"))
+    apart = placed.join(heads, MEETING).where("part != head_part").drop("head_part")
+    links.append(_similar(apart, placed, sets, least))
+    whole = _parts(sets.select("name", "first", "node"), reduce(DataFrame.union, links))
     return whole.join(whole.groupBy("part").agg(F.min("first").alias("component_id")), "part").select("name", "component_id")
 
 

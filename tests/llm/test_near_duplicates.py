@@ -163,3 +163,17 @@ def test_equal_texts_have_equal_fingerprints_and_nulls_are_empty(spark):
     docs = spark.createDataFrame([(None,), ("",), ("The old house is very old",), ("the old, house IS very old!",)], "text string")
     a, b, c, d = (r[0] for r in docs.select(spots.fingerprint(spots.signatures("text"))).collect())
     assert a == b and c == d and a != c
+
+
+def test_large_groups_of_similar_signature_sets_link_as_if_compared_pair_by_pair(spark):
+    rng = random.Random(5)
+    cores = [[rng.getrandbits(60) for _ in range(30)] for _ in range(3)]
+    sets = [set(rng.sample(core, rng.randint(23, 30))) | {rng.getrandbits(60) for _ in range(rng.randint(0, 3))}
+            for core in cores for _ in range(40)]
+    want = components(range(len(sets)), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
+    signed = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, found array<bigint>")
+    named = signed.select("id", spots.set_name("found").alias("name"))
+    assert 3 < len(set(want.values())) < len(sets)
+    for pivots, turns in [(1, 1), (32, 2)]:
+        got = named.join(spots.linked_sets(signed, 0.8, pivots, turns), "name").select("id", "component_id").collect()
+        assert dict(map(tuple, got)) == want
