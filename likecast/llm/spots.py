@@ -93,10 +93,13 @@ def _lookups(sets: DataFrame, least: float) -> DataFrame:
     Sets are partitioned by size, so that similar ones are in the same partition or in neighbouring ones; each is
     also a guest (not ``home``) in the partition above its own.
     """
-    spread = sets.select("node", F.size("found").alias("size"), F.explode("found").alias("spot"))
-    shared = (spread.join(spread.groupBy("spot").count().where("count > 1"), "spot").groupBy("node", "size")
-              .agg(F.array_sort(F.collect_list(F.struct("count", "spot"))).alias("shared"))
-              .join(sets.select("node", _sketch(F.col("found")).alias("sketch")), "node"))
+    # Counting and joining read one shuffle, as both need the same rows and columns of it. A signature has one row per
+    # different set at most.
+    spread = sets.where("node is not null").select("node", F.explode("found").alias("spot")).repartition("spot")
+    counts = (spread.groupBy("spot").agg(F.count("*").alias("count"), F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("spot", "count"))
+    shared = (spread.join(counts, "spot").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "spot"))).alias("shared"))
+              .join(sets.select("node", F.size("found").alias("size"), _sketch(F.col("found")).alias("sketch")), "node"))
     alone, size = F.col("size") - F.size("shared"), F.col("size")
     looked_up = F.greatest(size - F.ceil(size * least - 1e-9).cast("int") + 1 - alone, F.lit(0))
     # A little more than the ratio of similar sizes, so that rounding never parts them by two partitions.
