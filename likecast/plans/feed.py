@@ -14,6 +14,7 @@ from likecast.operators import feedstats
 from likecast.operators import influence
 from likecast.operators.asof import last_known
 from likecast.operators.dedupe import unique_posts as dedupe_posts
+from likecast.operators.threads import quote_links, threads
 from likecast.sources.feed import (
     ingest_posts,
     parse_lines,
@@ -140,3 +141,8 @@ def share_likes_asof(spark: SparkSession, base: str) -> DataFrame:
     found = last_known(checkpointed(shares), checkpointed(polls), "original_id", "event_at", ["captured_at", "snapshot_id"])
     return found.select("line_id", "original_id", "event_at", "known.snapshot_id", "known.captured_at", "known.likes",
                         seconds_between(F.col("known.captured_at"), F.col("event_at")).alias("age_seconds"))
+
+
+def quote_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Posts grouped into conversations by who quotes whom, so that a split can keep each one whole."""
+    return threads(quote_links(feed_lines(spark, base).select("value")))

@@ -97,8 +97,8 @@ def _original_valid(p: Column) -> Column:
     return ok
 
 
-def _decode(lines: DataFrame, value_col: str) -> DataFrame:
-    """Parse each line once and add ``_env``, ``kind`` and the typed original ``_orig``."""
+def _parse(lines: DataFrame, value_col: str) -> tuple[DataFrame, Column]:
+    """``lines`` with each line parsed once as ``_doc``, and whether a line is one whole JSON value, then ``$[0]``."""
     last_duplicate_key_wins(lines.sparkSession)
     # The parser ignores whatever follows the first complete value. So the line stands in an array before a
     # number made from the line itself: only if the line is one whole JSON value is that number the second
@@ -106,7 +106,20 @@ def _decode(lines: DataFrame, value_col: str) -> DataFrame:
     end = F.xxhash64(F.col(value_col))
     framed = F.concat(F.lit("["), F.col(value_col), F.lit(","), end.cast("string"), F.lit("]"))
     parsed = lines.select("*", F.explode(F.array(F.try_parse_json(framed))).alias("_doc"))
-    env = F.when(F.try_variant_get("_doc", "$[1]", "bigint") == end, F.try_variant_get("_doc", "$[0]", _ENVELOPE))
+    return parsed, F.try_variant_get("_doc", "$[1]", "bigint") == end
+
+
+def whole_objects(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """The lines that are exactly one JSON object, accepted as shares or not, with it as the VARIANT ``object``."""
+    parsed, whole = _parse(lines, value_col)
+    found = parsed.where(whole).select(*lines.columns, F.try_variant_get("_doc", "$[0]", "variant").alias("object"))
+    return found.where(F.try_variant_get("object", "$", _ENVELOPE).isNotNull())
+
+
+def _decode(lines: DataFrame, value_col: str) -> DataFrame:
+    """Parse each line once and add ``_env``, ``kind`` and the typed original ``_orig``."""
+    parsed, whole = _parse(lines, value_col)
+    env = F.when(whole, F.try_variant_get("_doc", "$[0]", _ENVELOPE))
     step = parsed.select("*", env.alias("_env")).drop("_doc")
     rt = F.col("_env.retweeted_status")
     qt = F.col("_env.quoted_status")
