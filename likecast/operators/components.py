@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likecast.session import checkpointed
+from likecast.session import checkpointed, stored
 
 
 def _stars(pairs: DataFrame) -> DataFrame:
@@ -28,19 +28,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     ``component`` is the smallest node id reachable over the links. Each pass first points every larger
     neighbour of a node at the node's smallest neighbour, then points every node at its smallest smaller
-    neighbour; the links end as one star per component. Links live in the shared checkpoint folder
-    between passes. Null ends and links from a node to itself are ignored; no links give no rows.
+    neighbour; the links end as one star per component. Null ends and links from a node to itself are
+    ignored; no links give no rows.
+
+    Links live in the shared folder between passes, as tables whose size is known. A checkpoint would keep the
+    size that Spark estimated for its joins: a product that has four times the digits after every pass, and
+    soon fills the driver's memory.
     """
-    edges = checkpointed(links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-                         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("a") != F.col("b")))
-                         .distinct())
+    edges = stored(links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+                   .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("a") != F.col("b")))
+                   .distinct(), "links")
     while not _finished(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = checkpointed(both.join(_stars(both), "a").where("b > a")
                              .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         low = _stars(large)
-        edges = checkpointed(large.join(low, "a").where("b != low")
-                             .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                             .unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+        edges = stored(large.join(low, "a").where("b != low")
+                       .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

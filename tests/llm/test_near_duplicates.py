@@ -39,6 +39,13 @@ def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long"), "x", "y").count() == 0
 
 
+def test_size_estimates_of_components_stay_small(spark, capsys):
+    """Sizes beyond any table have an exponent in the plan; many passes once made them numbers of many megabytes."""
+    connected_components(spark.range(40).selectExpr("id AS x", "id + 1 AS y"), "x", "y").explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "E+" not in plan
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_fingerprint_links_join_all_that_are_close(spark, radius):
     draw = random.Random(radius)
