@@ -25,26 +25,36 @@ def account_influence(votes: DataFrame, damping: float = 0.85, error: float = 1e
     Influence that goes to all alike only scales the result. So each account starts with 1, and every pass hands on
     what the last one brought. Soon all changes shrink by one common factor, and the passes still to come are summed
     up as a geometric series.
+
+    Passes work on numbered accounts, as names would be most of what they shuffle. After the first one, only accounts
+    that are shared themselves have anything left to hand on, so the votes of all others are left out.
     """
     votes = checkpointed(votes)
-    cast = votes.groupBy("sharer").agg(F.sum("votes").alias("cast"))
-    shares = checkpointed(votes.join(cast, "sharer").select("sharer", "author", (damping * F.col("votes") / F.col("cast")).alias("share")))
-    names = votes.select(F.explode(F.array("sharer", "author")).alias("screen_name")).distinct()
-    state = checkpointed(names.select("screen_name", F.lit(0.0).alias("before"), F.lit(1.0).alias("change")))
+    names = checkpointed(votes.select(F.explode(F.array("sharer", "author")).alias("screen_name")).distinct()
+                         .withColumn("id", F.monotonically_increasing_id()))
+    sharers, authors = (names.select(F.col("screen_name").alias(side), F.col("id").alias(f"{side}_id")) for side in ("sharer", "author"))
+    cast = votes.groupBy("sharer").agg(F.sum("votes").alias("cast")).join(sharers, "sharer")
+    shares = checkpointed(votes.join(cast, "sharer").join(authors, "author").select(
+        "sharer_id", "author_id", (damping * F.col("votes") / F.col("cast")).alias("share")))
+    lasting = checkpointed(shares.join(shares.select(F.col("author_id").alias("sharer_id")).distinct(), "sharer_id", "left_semi"))
+    state = names.select("id", F.lit(0.0).alias("before"), F.lit(1.0).alias("change"))
     while True:
-        brought = (shares.join(state.select(F.col("screen_name").alias("sharer"), "change"), "sharer")
-                   .groupBy(F.col("author").alias("screen_name")).agg(F.sum(F.col("share") * F.col("change")).alias("next")))
-        step = checkpointed(state.join(brought, "screen_name", "left").select(
-            "screen_name", "before", "change", F.coalesce("next", F.lit(0.0)).alias("next")))
+        # Added up with the state in one grouping: a join would square Spark's estimate of the state's size every time.
+        brought = shares.join(state.select(F.col("id").alias("sharer_id"), "change"), "sharer_id").select(
+            F.col("author_id").alias("id"), F.lit(0.0).alias("before"), F.lit(0.0).alias("change"),
+            (F.col("share") * F.col("change")).alias("next"))
+        step = checkpointed(state.withColumn("next", F.lit(0.0)).unionByName(brought).groupBy("id").agg(
+            *[F.sum(c).alias(c) for c in ("before", "change", "next")]))
         change, following = step.agg(F.sum("change"), F.sum("next")).first()
         factor = following / change if change else 0.0
         total, uneven = step.agg(F.sum(F.col("before") + F.col("change") / (1 - factor)),
                                  F.sum(F.abs(F.col("next") - factor * F.col("change")))).first()
         if not uneven or uneven <= error * total * (1 - damping) * (1 - factor) / 2:
             break
-        state = step.select("screen_name", (F.col("before") + F.col("change")).alias("before"), F.col("next").alias("change"))
+        state = step.select("id", (F.col("before") + F.col("change")).alias("before"), F.col("next").alias("change"))
+        shares = lasting
     received = votes.groupBy(F.col("author").alias("screen_name")).agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("sharers"))
     influence = (F.col("before") + F.col("change") / (1 - factor)) / F.lit(total)
-    return step.join(received, "screen_name", "left").select(
+    return step.join(names, "id").join(received, "screen_name", "left").select(
         "screen_name", F.coalesce("votes", F.lit(0)).alias("votes"), F.coalesce("sharers", F.lit(0)).alias("sharers"),
         influence.alias("influence"))

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -56,6 +57,14 @@ def test_influence_without_votes(spark):
     assert account_influence(spark.createDataFrame([], "sharer string, author string, votes long")).count() == 0
 
 
+def test_size_estimates_of_influence_stay_small(spark, capsys):
+    """Exponents of the sizes in the plan: they may rise by a fixed amount in every pass, but not double."""
+    chain = spark.range(12).selectExpr("concat('a', id) AS sharer", "concat('a', id + 1) AS author", "1L AS votes")
+    account_influence(chain).explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and all(int(e) < 500 for e in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan))
+
+
 def test_influence_over_a_feed(spark, odd):
     raw = [tuple(r) for r in read_table(spark, odd, "feed_lines").select("line_id", "batch_id", "received_at", "value").collect()]
     votes = Counter((e["sharer"], e["author"][0]) for e in brute.events(raw) if e["sharer"] not in (None, e["author"][0]))
