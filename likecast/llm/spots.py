@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likecast.operators.components import connected_components
-from likecast.session import checkpointed, stored
+from likecast.session import checkpointed, free_shuffles, stored
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a an and are for in is of on that the this to was with "
@@ -131,7 +131,9 @@ def _similar(lookups: DataFrame, others: DataFrame, sets: DataFrame, least: floa
     found = (lookups.join(others, MEETING).where("part != other.part and (home or other.home)").where(_may_link(least))
              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
     one, two = (sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}")) for x in "ab")
-    return checkpointed(found.join(one, "a").join(two, "b").where(likeness("found_a", "found_b", least) >= least).select("a", "b"))
+    links = checkpointed(found.join(one, "a").join(two, "b").where(likeness("found_a", "found_b", least) >= least).select("a", "b"))
+    free_shuffles(sets.sparkSession)
+    return links
 
 
 def _parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,17 +143,32 @@ def _parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
                         .select(*nodes.columns, F.coalesce("component", "node").alias("part")))
 
 
+def different_sets(signed: DataFrame) -> DataFrame:
+    """(name, first, found, node): the different signature sets in ``signed``, which has ``id`` and ``found``.
+
+    ``first`` is the smallest id that has the set. The sets are written, so ``signed`` is read only once.
+    """
+    sets = stored(signed.groupBy(set_name("found").alias("name")).agg(F.min("id").alias("first"), F.any_value("found").alias("found"))
+                  .withColumn("node", F.monotonically_increasing_id()), "spot_sets")
+    free_shuffles(signed.sparkSession)
+    return sets
+
+
 def linked_sets(signed: DataFrame, least: float = 0.8, pivots: int = 32, turns: int = 2) -> DataFrame:
-    """(name, component_id) for every different signature set in ``signed``, which has ``id`` and ``found``.
+    """(name, component_id) for every different signature set in ``signed``, which has ``id`` and ``found``."""
+    return link_sets(different_sets(signed), least, pivots, turns)
+
+
+def link_sets(sets: DataFrame, least: float = 0.8, pivots: int = 32, turns: int = 2) -> DataFrame:
+    """(name, component_id) for every one of ``sets``, as ``different_sets`` gives them.
 
     Sets link when they are at least ``least`` alike; ``component_id`` is the smallest id reachable over links.
     Sets that meet at a signature are first compared with up to ``pivots`` of them, in each of ``turns`` turns with
     others. That joins nearly all of a large group of near copies at a cost that grows with its size. The last pass
     compares every two sets that still are in different parts, so no component is missed.
     """
-    sets = stored(signed.groupBy(set_name("found").alias("name")).agg(F.min("id").alias("first"), F.any_value("found").alias("found"))
-                  .withColumn("node", F.monotonically_increasing_id()), "spot_sets")
     lookups = stored(_lookups(sets, least), "spot_lookups")
+    free_shuffles(sets.sparkSession)
     links, placed = [], lookups.withColumn("part", F.col("node"))
     for turn in range(turns):
         order = F.xxhash64("node", F.lit(turn))

@@ -47,3 +47,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the files of shuffles that no table needs any more.
+
+    Spark deletes them once the driver's JVM has collected the plans they belong to, which a job with small plans
+    and large tables may not see before it ends.
+    """
+    spark.sparkContext._jvm.System.gc()
