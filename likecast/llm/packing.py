@@ -4,6 +4,7 @@ free room of a group's sequences."""
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -11,12 +12,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from likecast.llm.words import kept_by_worker, text_bytes
 
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-WORDS_KEPT = 500_000
+LATIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
+WORDS_KEPT = 1_000_000
+WORDS_TOGETHER = 1000
 TOGETHER_BYTES = 1 << 20
 
 
@@ -24,25 +27,34 @@ class WordIds:
     """Little-endian 32-bit token ids by small-letter word, for a tokenizer that never joins words.
 
     Unseen words are encoded together. Punctuation after letters has ids of its own, so such a word is put together
-    from its two parts.
+    from its two parts. Words of small Latin letters need no normalising and no splitting but at blanks, which take
+    the tokenizer longer than the merges.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer, self.plain, self.known = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file), {}
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.plain.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, words: set[bytes]) -> None:
-        names = list(words.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in names], add_special_tokens=False)
-        self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(names, found))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of every text."""
-        if len(self.known) >= WORDS_KEPT:
-            self.known.clear()
-        split = [t.lower().split() for t in texts]
+        names = [(w, w.decode("utf-8", "replace")) for w in words.difference(self.known)]
+        plain = [n for n in names if LATIN_WORD(n[1])]
+        for part in (plain[i:i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)):
+            ids = np.array(self.plain.encode(" ".join([n for _, n in part]), add_special_tokens=False).ids, "<u4")
+            stops, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update((w, packed[x:y]) for (w, _), x, y in zip(part, [0, *stops], stops))
+        other = [n for n in names if not LATIN_WORD(n[1])]
+        found = self.tokenizer.encode_batch_fast([n for _, n in other], add_special_tokens=False)
+        self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for (w, _), e in zip(other, found))
+
+    def _learn(self, words: set[bytes]) -> None:
         parts, whole = {}, set()
-        for word in set().union(*split).difference(self.known):
+        for word in words:
             stem = word.rstrip(PUNCTUATION)
             if stem and stem != word and stem.decode("utf-8", "replace").isalpha():
                 parts[word] = stem, word[len(stem):]
@@ -50,7 +62,19 @@ class WordIds:
                 whole.add(word)
         self._encode(whole.union(*parts.values()))
         self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of every text."""
+        if len(self.known) >= WORDS_KEPT:
+            self.known.clear()
+        split = [t.lower().split() for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] if None in row else [] for row in found]
+        self._learn({words[i] for words, at in zip(split, gaps) for i in at})
+        for words, row, at in zip(split, found, gaps):
+            for i in at:
+                row[i] = self.known[words[i]]
+        return list(map(b"".join, found))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", length: int = 4096,

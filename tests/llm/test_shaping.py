@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -56,6 +57,15 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), file), ["doc_id", "start"], 1).count() == 0
 
 
+def test_latin_words_are_encoded_together_and_keep_their_ids():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "The Straße, naïve words. " + " ".join(f"{a}{b}éwordish" for a in "abcdefgh" for b in "stuvwxyz") * 20
+    words, whole, alone = packing.WordIds(file), Tokenizer.from_file(file), []
+    words.tokenizer = SimpleNamespace(encode_batch_fast=lambda w, **k: alone.extend(w) or whole.encode_batch_fast(w, **k))
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert set(alone) == {",", "."}
+
+
 def fill(nodes, budget):
     """Budget per node by raising one common rate until the budget is spent or all nodes are full."""
     got, left = {}, dict(nodes)
