@@ -27,7 +27,7 @@ from likecast.llm.words import kept_by_worker, text_bytes
 from likecast.session import stored
 
 PART_BYTES = 2 << 20
-WORDS_KEPT = 100_000
+WORDS_KEPT = 250_000
 WORDS_TOGETHER = 20_000
 #: Neither tokenizer joins what stands on both sides of a single blank before a visible character.
 WORD_START = re.compile(r"(?<! ) (?=\S)")
@@ -75,19 +75,21 @@ class WordAligner(dict):
         self.update((w, self.older[w]) for w in self.older.keys() & words.keys())
         new = [w for w in words if w not in self]
         for part in (new[i:i + WORDS_TOGETHER] for i in range(0, len(new), WORDS_TOGETHER)):
-            same = []
-            for word, ids in zip(part, self.second.encode(part, num_threads=1)):
-                content = b" " + word.encode()
-                if b"".join(map(self.second_bytes.__getitem__, ids)) == content:
-                    same.append((word, ids, len(content)))
+            pieces = self.second.encode(part, num_threads=1)
+            flat = list(chain.from_iterable(pieces))
+            given = b"".join(map(self.second_bytes.__getitem__, flat))
+            ends = np.append(0, np.cumsum(self.second_sizes[np.array(flat, np.int64)]))[np.cumsum(list(map(len, pieces)))].tolist()
+            plain, blank = [], []
+            for word, ids, x, y in zip(part, pieces, [0, *ends], ends):
+                if given[x:y] == b" " + word.encode():
+                    (plain if word[:1].strip() else blank).append((word, ids, y - x))
                 else:
                     self[word] = None, 0, 0, 0, 0, b""
-            if same:
-                self._align(*zip(*sorted(same, key=lambda x: not x[0][:1].strip())))
+            if plain or blank:
+                self._align(len(plain), *zip(*plain, *blank))
 
-    def _align(self, words: tuple[str], pieces: tuple[list[int]], sizes: tuple[int]) -> None:
-        """Add ``words``, with those that start with white space last: all others are tokenised as one text."""
-        plain = sum(bool(w[:1].strip()) for w in words)
+    def _align(self, plain: int, words: tuple[str], pieces: tuple[list[int]], sizes: tuple[int]) -> None:
+        """Add ``words``. The first ``plain`` do not start with white space and are tokenised as one text."""
         texts = [" " + " ".join(words[:plain])] * (plain > 0) + [" " + w for w in words[plain:]]
         first = np.concatenate([self.first.encode_to_numpy(t, disallowed_special=()) for t in texts]).astype(np.int64)
         second = np.fromiter(chain.from_iterable(pieces), np.int64)

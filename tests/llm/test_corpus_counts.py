@@ -93,6 +93,16 @@ def vocabularies():
     return [os.path.join(folder, n) for n in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model", "byte_bpe_50k.json")]
 
 
+def test_a_large_vocabulary_is_aligned_once(vocabularies):
+    words = alignment.WordAligner(*vocabularies[:2])
+    parts = [{f"{name}{i}": i for i in range(60_000)} for name in "abcd"]
+    for part in parts:
+        words.learn(part)
+    words.second = None  # a word that is not known any more could not be tokenised
+    words.learn(parts[0])
+    assert words["a1"][1:3] != (0, 0)
+
+
 def plain_alignment(text, first, second, first_bytes, second_bytes):
     """(groups as text, token counts, links) of one text, by character offsets; None without tokens."""
     if not text:
