@@ -10,14 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likecast.llm.words import text_bytes
 
 LETTERS = re.compile(r"[^\W\d_]+")
+WORDS_AND_SPACES = re.compile(LETTERS.pattern + "| ")
 UNDETERMINED = "und"
-TABLE_CELLS = 1_000_000
+#: Texts are scored in groups that look up at most about this many scores; a text has no more n-grams than bytes.
+SCORES_AT_ONCE = 32_000_000
 
 
 @dataclass
@@ -97,32 +101,35 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel(languages, known, grams, scores.astype(np.float32), longest)
 
 
-class _Tokens(dict):
-    """Rows of a growing score table by raw token, filled as tokens are first met."""
+def _score_rows(word: str, model: LanguageModel) -> list[int]:
+    """The rows of ``model.scores`` whose mean is the word's score; none if not even a character of it is known."""
+    if (at := model.known.get(word)) is not None:
+        return [at]
+    row_of = model.grams.get
+    for n in range(min(model.longest, len(word) + 2), 0, -1):
+        if rows := [r for g in _word_grams(word, n) if (r := row_of(g)) is not None]:
+            return rows
+    return []
 
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model = model
-        self.room = max(10_000, TABLE_CELLS // max(1, len(model.languages)))
-        self.table = np.zeros((self.room, len(model.languages)), np.float32)
 
-    def __missing__(self, token: bytes) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        for word in _letter_words(token):
-            self.table[row] += self.score(word)
-        self[token] = row
-        return row
+def _score_tokens(tokens: list[bytes], model: LanguageModel) -> np.ndarray:
+    """One row per token: the summed scores of its words. No token may hold white space.
 
-    def score(self, word: str) -> np.ndarray | float:
-        model = self.model
-        if (at := model.known.get(word)) is not None:
-            return model.scores[at]
-        for n in range(min(model.longest, len(word) + 2), 0, -1):
-            if rows := [r for g in _word_grams(word, n) if (r := model.grams.get(g)) is not None]:
-                return model.scores[rows].mean(0)
-        return 0.0
+    New words can be as many as the texts are long, so all scores are read and added up together.
+    """
+    rows, sizes, places, place = [], [], [], 0
+    for word in WORDS_AND_SPACES.findall(b" ".join(tokens).decode("utf-8", "replace").lower()):
+        if word == " ":
+            place += 1
+        elif found := _score_rows(word, model):
+            rows += found
+            sizes.append(len(found))
+            places.append(place)
+    table = np.zeros((len(tokens), len(model.languages)), np.float32)
+    if rows:
+        sums = np.add.reduceat(model.scores[rows], np.cumsum([0, *sizes[:-1]]))
+        np.add.at(table, places, sums / np.array(sizes, np.float32)[:, None])
+    return table
 
 
 def detect(text: Column | str, model: LanguageModel) -> Column:
@@ -135,23 +142,22 @@ def detect(text: Column | str, model: LanguageModel) -> Column:
 
     def name(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         learned = LanguageModel(**shared.value)
-        tokens = _Tokens(learned)
+        room = SCORES_AT_ONCE // max(1, len(learned.languages))
         for batch in batches:
             best, share = [], []
-            for content in batch:
-                total = None
-                if learned.languages and any(map(str.isalpha, content.decode("utf-8", "replace"))):
-                    found = content.split()
-                    rows = np.fromiter(map(tokens.__getitem__, found), np.int64, len(found))
-                    total = tokens.table[rows].sum(0, dtype=np.float64)
-                if total is None:
-                    best.append(UNDETERMINED)
-                    share.append(0.0)
-                else:
-                    best.append(learned.languages[int(total.argmax())])
-                    share.append(float(1 / np.exp(total - total.max()).sum()))
-                if len(tokens) > tokens.room:
-                    tokens = _Tokens(learned)
+            for _, texts in batch.groupby(batch.map(len).cumsum() // room):
+                split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string(), safe=False))
+                tokens = split.flatten().dictionary_encode()
+                table = _score_tokens(tokens.dictionary.cast(pa.binary()).to_pylist(), learned)
+                rows, ends = tokens.indices.to_numpy(), split.offsets.to_numpy()
+                for content, start, end in zip(texts, ends, ends[1:]):
+                    if learned.languages and any(map(str.isalpha, content.decode("utf-8", "replace"))):
+                        total = table[rows[start:end]].sum(0, dtype=np.float64)
+                        best.append(learned.languages[int(total.argmax())])
+                        share.append(float(1 / np.exp(total - total.max()).sum()))
+                    else:
+                        best.append(UNDETERMINED)
+                        share.append(0.0)
             yield pd.DataFrame({"lang": best, "score": share})
 
     return F.pandas_udf(name, "lang string, score double")(text_bytes(text))

@@ -97,6 +97,35 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {tuple(r[0]) for r in untrained} == {("und", 0.0)}
 
 
+def test_new_words_are_scored_together():
+    reads, draw = [], random.Random(9)
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            reads.append(at)
+            return super().__getitem__(at)
+
+    known = {"abc": 0, "straße": 1}
+    grams = {g: i for i, g in enumerate(["a", "b", "ß", "½", "^a", "ab", "b$", "^ab", "bab", "aba", "ab$"], 2)}
+    scores = np.log(np.random.default_rng(9).dirichlet([1, 1, 1], len(known) + len(grams))).astype(np.float32)
+
+    def plain(word):
+        if word in known:
+            return scores[known[word]]
+        for n in (3, 2, 1):
+            marked = f"^{word}$" if n > 1 else word
+            if rows := [grams[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in grams]:
+                return scores[rows].mean(0)
+        return np.zeros(3)
+
+    tokens = {"ABC,": ["abc"], "Straße-abc": ["straße", "abc"], "½": ["½"], "12_!": [], "": [], "zzz": ["zzz"], "a1b": ["a", "b"]}
+    tokens |= {w: [w] for w in ("".join(draw.choices("abcz", k=draw.randint(1, 12))) for _ in range(500))}
+    model = language.LanguageModel(["aa", "bb", "cc"], known, grams, scores.view(Counted), 3)
+    got = language._score_tokens([t.encode() for t in tokens] + [b"\xff"], model)
+    assert np.allclose(got, [sum(map(plain, words), np.zeros(3)) for words in tokens.values()] + [np.zeros(3)], atol=1e-5)
+    assert len(reads) == 1
+
+
 def test_grades_of_held_out_texts(spark):
     draw = random.Random(8)
     kinds = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)] for _ in range(3)]
